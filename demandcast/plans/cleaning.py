@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from demandcast.config import new_run_folder
 from demandcast.operators import outliers
 from demandcast.operators.cleaning import (BASIC, FEATURES, PANEL_KEY, CleaningProfile,
-                                           monthly_rollup, monthly_totals, price_filter)
+                                           monthly_totals, price_filter)
+from demandcast.operators.cleaning import monthly_rollup as rollup_panel
 from demandcast.operators.matching import (apply_rekey, best_matches, fixed_mapping,
                                            match_decisions as decisions, rekey_dimension)
 from demandcast.sources.tables import Tables, load_tables
@@ -64,7 +65,7 @@ def run_cleaning(spark: SparkSession, tables: Tables, profile: CleaningProfile =
     shops = _write(rekey_dimension(tables.shops, mapping), f"{folder}/shops")
 
     sales = apply_rekey(price_filter(tables.sales_train, profile.drop_zero_price), shops)
-    raw_panel = monthly_rollup(sales, tables.items, with_price=profile.keep_price)
+    raw_panel = rollup_panel(sales, tables.items, with_price=profile.keep_price)
     raw_panel = _write(raw_panel, f"{folder}/untrimmed_panel", ["date_block_num"])
     bounds = outliers.bounds(raw_panel, "item_cnt_month", profile.outlier_rule).cache()
     cols = ["date_block_num", "shop_id", "item_id", "item_cnt_month"]
@@ -100,10 +101,10 @@ def clean_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("item_cnt_month").cast("double"), "item_category_id", F.col("month").cast("int"))
 
 
-def monthly_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncleaned monthly units, mean price, category and month per (period, shop, item)."""
     t = load_tables(spark, data_dir)
-    return monthly_rollup(t.sales_train, t.items)
+    return rollup_panel(t.sales_train, t.items)
 
 
 def data_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,22 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.functions.similarity import lcs_length, similarity
-from demandcast.plans import cleaning, reference_sql
-from tests.compare import assert_frames_match
-from tests.conftest import duck
-
-SQL_JOBS = ["monthly_rollup", "clean_monthly_sales", "match_decisions", "merge_duplicate_shops",
-            "shop_match_candidates", "category_match_candidates"]
-JOBS = {"monthly_rollup": cleaning.monthly_rollup_job}
-
-
-@pytest.mark.parametrize("name", SQL_JOBS)
-def test_job_matches_reference_sql(spark, sf001, name):
-    job = JOBS.get(name) or getattr(cleaning, name)
-    actual = job(spark, sf001).toPandas()
-    expected = duck(sf001).sql(reference_sql(name)).df()
-    assert_frames_match(actual, expected, rel=1e-9)
-
 
 def _lcs(a: str, b: str) -> int:
     prev = [0] * (len(b) + 1)
