@@ -38,11 +38,17 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, *, rel: fl
     e = expected[columns].copy()
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
     key = [c for c in columns if not pd.api.types.is_float_dtype(e[c]) and not pd.api.types.is_float_dtype(a[c])]
-    sort_cols = key or columns
+    sort_cols = key + [c for c in columns if c not in key]
+
+    def sort_text(v):
+        v = _norm(v)
+        if isinstance(v, float):
+            return "%.6e" % v
+        return repr(v)
 
     def prep(df):
         df = df.astype(object).map(_norm)
-        return df.sort_values(sort_cols, key=lambda s: s.astype(str), kind="mergesort").reset_index(drop=True)
+        return df.sort_values(sort_cols, key=lambda s: s.map(sort_text), kind="mergesort").reset_index(drop=True)
 
     a, e = prep(a), prep(e)
     for i in range(len(e)):
