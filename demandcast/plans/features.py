@@ -223,12 +223,12 @@ class FeatureRun:
 
 
 def run_feature_build(spark: SparkSession, t: Tables, folder: str | None = None,
-                      mapping: DataFrame | None = None) -> FeatureRun:
+                      mapping: DataFrame | None = None, horizon: int = HORIZON_PERIOD) -> FeatureRun:
     """Clean with the feature profile, stack the horizon, attach attributes, derive features."""
     folder = folder or new_run_folder(spark, "features")
     clean = run_cleaning(spark, t, FEATURES, features_mapping(spark) if mapping is None else mapping,
                          folder=f"{folder}/clean")
-    stacked = stack_horizon(clean.panel, clean.grid, t.items)
+    stacked = stack_horizon(clean.panel, clean.grid, t.items, horizon)
     shops = shop_attrs(clean.shops, t.shop_name_fixes).select(
         "shop_id", "shop_city_encoded", "shop_type_encoded")
     cats = category_attrs(t.item_categories).select("item_category_id", "sub_category_encoded")
@@ -239,7 +239,7 @@ def run_feature_build(spark: SparkSession, t: Tables, folder: str | None = None,
     cols = ["ID", "date_block_num", "item_cnt_month"] + FT.feature_columns()
     combined = _write(features.select(*cols), f"{folder}/combined", ["date_block_num"]).select(*cols)
     training = _write(combined.where(F.col("ID") == HISTORY_ID).drop("ID"), f"{folder}/training")
-    scoring = _write(combined.where(F.col("date_block_num") == HORIZON_PERIOD)
+    scoring = _write(combined.where(F.col("date_block_num") == horizon)
                      .drop("item_cnt_month", "date_block_num"), f"{folder}/scoring")
     return FeatureRun(folder, combined, training, scoring)
 

@@ -30,7 +30,7 @@ from demandcast.plans.validation import LABEL, N_SPLITS, SLIDING_TRAIN_SIZE, Mod
 # Chosen elastic net: overall strength and share of the L1 penalty.
 ELASTIC_NET_ALPHA, ELASTIC_NET_L1_RATIO = 0.004, 0.3
 # Parallel fits of small per-fold models.
-FIT_THREADS = 8
+FIT_THREADS = 4
 SEED = 42
 
 
