@@ -30,7 +30,10 @@ from demandcast.plans.validation import LABEL, N_SPLITS, SLIDING_TRAIN_SIZE, Mod
 # Chosen elastic net: overall strength and share of the L1 penalty.
 ELASTIC_NET_ALPHA, ELASTIC_NET_L1_RATIO = 0.004, 0.3
 # Parallel fits of small per-fold models.
-FIT_THREADS = 4
+FIT_THREADS = 8
+# Rows per partition of a fold's training data: small folds train in few
+# tasks (little scheduling overhead), large folds still spread out.
+ROWS_PER_FIT_PARTITION = 200_000
 SEED = 42
 
 
@@ -223,7 +226,8 @@ def estimator_backtest(mp: ModelPanel, folds: Sequence[Fold], make_estimator: Ca
     rows = rows.cache()
 
     def one(f: Fold) -> DataFrame:
-        train = rows.where((F.col("pos") >= f.train_start) & (F.col("pos") < f.train_end))
+        parts = max(1, math.ceil((f.train_end - f.train_start) / ROWS_PER_FIT_PARTITION))
+        train = rows.where((F.col("pos") >= f.train_start) & (F.col("pos") < f.train_end)).coalesce(parts)
         test = rows.where((F.col("pos") >= f.test_start) & (F.col("pos") < f.test_end))
         model = make_estimator().fit(train)
         out = model.transform(test).select(F.lit(f.fold).alias("fold"), "pos", LABEL, "prediction")
