@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast
 # decisions, partition coalescing and skew-join splitting) and UTC time.
@@ -65,3 +65,15 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of one input table stored as ``<data_dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint root and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes ``df`` once (a
+    checkpoint recomputes unpersisted input to write it) and the read-back
+    scan carries real size statistics for the optimizer.
+    """
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -4,7 +4,7 @@ An unpartitioned ``Window`` sends every row to a single task. Here rows are
 range-partitioned on the ordering columns instead, each partition computes
 local running totals in one pass, and per-partition totals (one small row
 per partition and key) give the offsets that make those totals global. The
-ranked rows are checkpointed to the shared checkpoint folder so that the
+ranked rows are written to the shared checkpoint folder so that the
 offsets and the rows always describe the same, deterministic partitioning,
 even if an executor is lost and work is recomputed.
 """
@@ -13,40 +13,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandcast.config import checkpoint_root
+from demandcast.config import materialize
 
 _PID = "_part_id"
 _LOCAL = "_local_before"
 
 
 def _local_totals(keys: Sequence[str], weight: str | None):
-    """Per-partition pass: weight of earlier rows of the same key in this partition."""
+    """Per-partition pass: weight of earlier rows of the same key in this partition.
+
+    Rows arrive sorted by (keys, order), so a key's rows are contiguous and
+    only the last key of one Arrow batch can continue into the next.
+    """
 
     def run(batches):
         pid = TaskContext.get().partitionId()
-        carried: dict = {}
+        last_key, last_total = None, 0
         for pdf in batches:
             if pdf.empty:
                 continue
+            pdf = pdf.reset_index(drop=True)
             w = pdf[weight].fillna(0).astype("int64") if weight else pd.Series(1, index=pdf.index, dtype="int64")
             if keys:
-                group = pdf[list(keys)].astype(object).apply(tuple, axis=1)
-                within = w.groupby(group.values).cumsum() - w
-                start = group.map(lambda g: carried.get(g, 0))
-                before = within.values + start.values
-                totals = w.groupby(group.values).sum()
-                for g, s in totals.items():
-                    carried[g] = carried.get(g, 0) + int(s)
+                grouped = w.groupby([pdf[k] for k in keys], sort=False, dropna=False)
+                before = (grouped.cumsum() - w).to_numpy()
+                first = grouped.ngroup().to_numpy() == 0
+                head = tuple(pdf.loc[0, k] for k in keys)
+                if last_key is not None and _same_tuple(head, last_key):
+                    before = before + np.where(first, last_total, 0)
+                tail_key = tuple(pdf.loc[len(pdf) - 1, k] for k in keys)
+                tail_total = int(before[-1] + w.iloc[-1])
+                last_key, last_total = tail_key, tail_total
             else:
-                base = carried.get((), 0)
-                before = (w.cumsum() - w).values + base
-                carried[()] = base + int(w.sum())
+                before = (w.cumsum() - w).to_numpy() + last_total
+                last_total = int(before[-1] + w.iloc[-1])
             out = pdf.copy()
             out[_PID] = pid
             out[_LOCAL] = before.astype("int64")
@@ -55,6 +62,11 @@ def _local_totals(keys: Sequence[str], weight: str | None):
     return run
 
 
+def _same_tuple(a: tuple, b: tuple) -> bool:
+    return all((pd.isna(x) and pd.isna(y)) or (not pd.isna(x) and not pd.isna(y) and x == y)
+               for x, y in zip(a, b))
+
+
 def running_total(df: DataFrame, order_by: Sequence[str], *, keys: Sequence[str] = (),
                   weight: str | None = None, output: str = "before",
                   num_partitions: int | None = None) -> DataFrame:
@@ -63,16 +75,15 @@ def running_total(df: DataFrame, order_by: Sequence[str], *, keys: Sequence[str]
     Rows are ordered by ``order_by`` within each combination of ``keys``;
     ``weight`` defaults to 1 per row, so the result is then the 0-based row
     position. The ordering should be unique within a key for positions to be
-    well defined. The returned frame reads from a checkpoint.
+    well defined. The returned frame reads the written ranked rows.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*keys, *order_by]
     ranged = df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
     schema = T.StructType(list(df.schema.fields) + [
         T.StructField(_PID, T.IntegerType()), T.StructField(_LOCAL, T.LongType())])
-    local = ranged.mapInPandas(_local_totals(list(keys), weight), schema).checkpoint(eager=True)
+    local = materialize(ranged.mapInPandas(_local_totals(list(keys), weight), schema), "positions")
 
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     totals = local.groupBy(_PID, *keys).agg(F.sum(F.coalesce(w, F.lit(0))).alias("_part_total"))
@@ -82,6 +93,8 @@ def running_total(df: DataFrame, order_by: Sequence[str], *, keys: Sequence[str]
             Window.partitionBy(*keys).orderBy(_PID)
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).drop("_part_total")
+    # Without keys there is one offset row per partition: a proven broadcast bound.
+    offsets = offsets if keys else F.broadcast(offsets)
     return (local.join(offsets, [_PID, *keys], "left")
             .withColumn(output, F.col(_LOCAL) + F.col("_offset"))
             .drop(_PID, _LOCAL, "_offset"))

@@ -137,8 +137,8 @@ def lag_bank(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_row_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units of the same (shop, item) series 1, 2 and 3 observed months earlier."""
     panel = _raw_panel(load_tables(spark, data_dir))
-    out = L.row_lags(panel, ["shop_id", "item_id"], ["date_block_num"], "item_cnt_month",
-                     "item_shop_cnt_month_lag", [1, 2, 3])
+    out = L.series_row_lags(panel, ["shop_id", "item_id"], ["date_block_num"], "item_cnt_month",
+                            "item_shop_cnt_month_lag", [1, 2, 3])
     return out.select("date_block_num", "shop_id", "item_id", "item_shop_cnt_month_lag_1",
                       "item_shop_cnt_month_lag_2", "item_shop_cnt_month_lag_3")
 

@@ -48,6 +48,35 @@ def test_positions_are_exact_across_partitions(spark):
         assert g.sort_values("b")["pos"].tolist() == list(range(len(g)))
 
 
+def _brute_row_lags(pdf, keys, order, value, lags):
+    out = pdf.sort_values(keys + order, na_position="first").copy()
+    has_key = out[keys].notna().all(axis=1)
+    for k in lags:
+        shifted = out.groupby(keys, dropna=False)[value].shift(k).fillna(0.0)
+        out[f"lag_{k}"] = np.where(has_key, shifted, 0.0)
+    return out
+
+
+@pytest.mark.parametrize("parts", [3, 40])
+def test_row_lags_match_group_shift(spark, parts):
+    from demandcast.operators.lags import row_lags
+
+    rng = np.random.default_rng(5)
+    n = 400
+    # One hot group holds most rows; NULL keys and NULL values are mixed in.
+    pdf = pd.DataFrame({"g": np.where(rng.random(n) < 0.6, 0, rng.integers(1, 30, n)).astype(float),
+                        "o": rng.permutation(n), "v": rng.integers(0, 9, n).astype(float)})
+    pdf.loc[::23, "g"] = np.nan
+    pdf.loc[::11, "v"] = np.nan
+    df = spark.createDataFrame(pdf).repartition(5)
+    got = (row_lags(df, ["g"], ["o"], "v", "lag", [1, 2, 3], num_partitions=parts)
+           .toPandas().sort_values("o").reset_index(drop=True))
+    want = _brute_row_lags(pdf, ["g"], ["o"], "v", [1, 2, 3]).sort_values("o").reset_index(drop=True)
+    assert len(got) == n
+    for k in (1, 2, 3):
+        assert got[f"lag_{k}"].tolist() == want[f"lag_{k}"].tolist()
+
+
 def test_exact_quantiles_interpolate_like_numpy(spark):
     rng = np.random.default_rng(2)
     pdf = pd.DataFrame({"k": rng.integers(0, 3, 301), "x": rng.integers(-50, 50, 301).astype(float)})
