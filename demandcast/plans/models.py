@@ -434,4 +434,7 @@ def train_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     forecast = scored.select(F.col("ID").cast("long"), F.floor("prediction").cast("double").alias(LABEL))
     path = f"{run.folder}/forecast"
     forecast.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    # The submission file: headed CSV of (ID, item_cnt_month).
+    written.write.mode("overwrite").option("header", True).csv(f"{run.folder}/forecast_csv")
+    return written

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.config import table_path
@@ -67,9 +68,40 @@ SCHEMAS = {
 }
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a headed CSV export of ``name`` and cast its columns by name.
+
+    Columns are matched by header name, not position, and cast to the
+    declared types; declared columns the file lacks (such as the landing
+    time of older exports) are NULL. Quoted names may contain commas and
+    keep their surrounding spaces.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    present = set(raw.columns)
+    return raw.select(*[
+        (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in SCHEMAS[name].fields])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one input table with its declared schema.
+
+    ``<name>.parquet`` is preferred; a folder holding only ``<name>.csv``
+    (the raw export format) is read as headed CSV.
+    """
+    path = table_path(data_dir, name)
+    csv_path = path[: -len(".parquet")] + ".csv"
+    if not _exists(spark, path) and _exists(spark, csv_path):
+        return read_csv_table(spark, csv_path, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def distinct_items(item_catalog: DataFrame) -> DataFrame:
@@ -100,5 +132,5 @@ class Tables:
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """Read every input table of ``data_dir`` (``<name>.parquet`` files)."""
+    """Read every input table of ``data_dir`` (``<name>.parquet`` or ``<name>.csv``)."""
     return Tables(**{name: read_table(spark, data_dir, name) for name in SCHEMAS})

@@ -71,3 +71,28 @@ def test_chains_are_rejected(spark):
     shops = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "shop_name string, shop_id long")
     with pytest.raises(MappingChainError):
         rekey_dimension(shops, fixed_mapping(spark, {0: 1, 1: 2})).collect()
+
+
+def test_csv_exports_read_like_parquet(spark, sf0001, tmp_path):
+    from demandcast.sources.tables import SCHEMAS, load_tables
+
+    folder = str(tmp_path / "csv")
+    parquet = load_tables(spark, sf0001)
+    for name in SCHEMAS:
+        frame = getattr(parquet, name)
+        if name == "sales_train":
+            # Older exports have no landing-time column.
+            frame = frame.drop("loaded_at")
+        # Exports double embedded quotes (RFC 4180), as pandas writes them.
+        (frame.write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{folder}/{name}.csv"))
+    from_csv = load_tables(spark, folder)
+    for name in SCHEMAS:
+        want = getattr(parquet, name)
+        got = getattr(from_csv, name)
+        assert got.schema == want.schema
+        if name == "sales_train":
+            assert got.where("loaded_at IS NOT NULL").count() == 0
+            want, got = want.drop("loaded_at"), got.drop("loaded_at")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
