@@ -61,7 +61,9 @@ def run_cleaning(spark: SparkSession, tables: Tables, profile: CleaningProfile =
     partitioned by period so later jobs prune periods at the scan.
     """
     folder = folder or new_run_folder(spark, f"clean-{profile.name}")
-    mapping = verdict_mapping(tables) if mapping is None else mapping
+    # The mapping has at most one row per shop; it feeds the chain check, the
+    # size check and two joins, so it is computed once.
+    mapping = (verdict_mapping(tables) if mapping is None else mapping).cache()
     shops = _write(rekey_dimension(tables.shops, mapping), f"{folder}/shops")
 
     sales = apply_rekey(price_filter(tables.sales_train, profile.drop_zero_price), shops)
