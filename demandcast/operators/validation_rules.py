@@ -32,11 +32,12 @@ def reason(sale_date: Column, period: Column, shop_known: Column, item_known: Co
 def with_checks(lines: DataFrame, shops: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``sale_date`` and ``reason`` (NULL when valid) to each line.
 
-    Shop and item membership come from left joins to the distinct ids; the
-    shop list is a fixed-size dimension and is broadcast after a size check.
+    Shop and item membership come from left joins to the distinct ids; each
+    id list is broadcast only after a size check and joined by shuffle when
+    it is larger.
     """
     shop_ids = bounded_broadcast(shops.select(F.col("shop_id").alias("_shop")).distinct())
-    item_ids = items.select(F.col("item_id").alias("_item")).distinct()
+    item_ids = bounded_broadcast(items.select(F.col("item_id").alias("_item")).distinct())
     joined = (lines.join(shop_ids, lines["shop_id"] == shop_ids["_shop"], "left")
               .join(item_ids, lines["item_id"] == item_ids["_item"], "left"))
     day = parse_sale_day(F.col("date"))

@@ -19,7 +19,10 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, shops: DataFrame, items:
     lines, the quarantined lines and the one-row report, read back from
     storage.
     """
-    checked = with_checks(lines.select(*LINE_COLUMNS), shops, items)
+    # Lines are parsed and checked once; the valid set, the quarantine and the
+    # counts all read the written result.
+    with_checks(lines.select(*LINE_COLUMNS), shops, items).write.mode("overwrite").parquet(f"{folder}/checked")
+    checked = spark.read.parquet(f"{folder}/checked")
     valid_all = checked.where(F.col("reason").isNull())
     valid = valid_all.dropDuplicates(LINE_COLUMNS).select(*VALID_COLUMNS)
     valid.write.mode("overwrite").partitionBy("date_block_num").parquet(f"{folder}/valid")
