@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.config import materialize
+
 # Largest dimension (in rows) that is ever shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 100_000
 
@@ -21,6 +23,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def written_join_side(df: DataFrame, job: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """A computed join side (e.g. an aggregate), written once and then size-checked.
+
+    Counting an unwritten aggregate computes it, and the join would compute it
+    again. Written as Parquet, it is computed once and the row count comes
+    from file footers; it is broadcast only when the count allows.
+    """
+    return bounded_broadcast(materialize(df, job), max_rows)
+
+
 def remap_keys(df: DataFrame, mapping: DataFrame, column: str,
                source: str = "wrong_id", target: str = "right_id") -> DataFrame:
     """Rewrite ``column`` one hop through a (source -> target) mapping.

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.config import materialize
-from demandcast.operators.joins import bounded_broadcast
+from demandcast.operators.joins import written_join_side
 
 PERIOD = "date_block_num"
 
@@ -67,7 +67,7 @@ def calendar_lags(df: DataFrame, key: str | Sequence[str], measures: dict[str, s
     """
     keys = [key] if isinstance(key, str) else list(key)
     lagged = lagged_means(df, keys, measures, lags, source=source, period=period)
-    out = df.join(bounded_broadcast(lagged), [*keys, period], "left")
+    out = df.join(written_join_side(lagged, "calendar-lags"), [*keys, period], "left")
     flagged = set(measures if flag_measures is None else flag_measures)
     fills = {}
     for stem in measures:

@@ -23,7 +23,7 @@ from demandcast.operators.cleaning import FEATURES, monthly_rollup as rollup_pan
 from demandcast.operators.dimensions import category_attributes as category_attrs
 from demandcast.operators.dimensions import raw_shop_attributes
 from demandcast.operators.dimensions import shop_attributes as shop_attrs
-from demandcast.operators.joins import bounded_broadcast
+from demandcast.operators.joins import bounded_broadcast, written_join_side
 from demandcast.operators.matching import rekey_dimension
 from demandcast.plans.cleaning import _write, features_mapping, run_cleaning, verdict_mapping
 from demandcast.sources.tables import Tables, load_tables
@@ -197,7 +197,7 @@ def daily_line_lags(spark: SparkSession, data_dir: str) -> DataFrame:
         measures = {f"{prefix}_price_lag": "item_price", f"{prefix}_cnt_lag": "item_cnt_day"}
         lags = {s: [1, 6] for s in measures}
         table = L.lagged_means(base, key, measures, lags)
-        out = out.join(bounded_broadcast(table), [key, "date_block_num"], "left")
+        out = out.join(written_join_side(table, "lag-bank"), [key, "date_block_num"], "left")
         out = out.withColumns({f"{s}_{k}_nan": F.col(f"{s}_{k}").isNull().cast("int")
                                for s in measures for k in (1, 6)})
         out = out.withColumns({f"{s}_{k}": F.coalesce(F.col(f"{s}_{k}"), F.lit(0.0))
