@@ -11,7 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 # Distinct chunks that one worker remembers at most before it starts afresh.
-CACHE_ENTRIES = 800_000
+CACHE_ENTRIES = 300_000
 # What may follow a word; apostrophes are left out, since they start endings such as 's.
 MARKS = string.punctuation.replace("'", "")
 # Anything but visible ASCII and the Latin and Cyrillic letters that lower-case to one letter.
