@@ -1,7 +1,7 @@
 """Personal data in documents: known formats, and further identifiers found by the words before them.
 
 Everything here is a DataFrame expression. Formats give seed entities. The word before
-an entity and the shape of its characters form a pattern; patterns that mostly lead to
+an entity and the sort of its characters form a pattern; patterns that mostly lead to
 known entities vouch for the others that they lead to, which may in turn support more
 patterns. What trusted patterns find is added to the known formats.
 """
@@ -73,11 +73,12 @@ def _found(docs: DataFrame) -> DataFrame:
 
 
 def _tokens_in_context(found: DataFrame) -> DataFrame:
-    """Tokens without the marks around them; the word before and the token's shape are the pattern."""
+    """Tokens without the marks around them; the word before and the token's sort are the pattern."""
     word, token = F.substring_index("value", " ", 1), F.substring_index("value", " ", -1)
     core = F.regexp_extract(token, r"^[^A-Za-z0-9+]*(.*?)[^A-Za-z0-9]*$", 1)
     start = F.col("start") + F.length(word) + 1 + F.length(F.regexp_extract(token, "^[^A-Za-z0-9+]*", 0))
-    shape = F.regexp_replace(F.regexp_replace(core, "[0-9]+", "9"), r"\p{L}+", "a")
+    shape = (F.when(F.contains(core, F.lit("@")), "address").when(core.rlike(r"\p{L}"), "code")
+             .when(F.startswith(core, F.lit("+")), "plus").when(F.contains(core, F.lit(".")), "dotted").otherwise("number"))
     return (found.where("kind = 'token'")
             .select("row", "doc_id", core.alias("token"), start.alias("start"), F.concat_ws(" ", F.lower(word), shape).alias("pattern"))
             .where("token <> ''").withColumn("end", F.col("start") + F.length("token")))
