@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.config import materialize
 from demandcast.llm import corpus
 from demandcast.llm.repeated_passages import window_hashes
 
@@ -16,6 +17,8 @@ SHINGLE_WORDS = 5
 # Permutations of the shingle hashes; of each smallest value the lowest 16 bits are kept.
 PERMUTATIONS = 128
 AT_ONCE = 4096
+# Marks in each band of a fingerprint, and the shared part of shingles from which texts count as similar.
+BAND_ROWS, SIMILARITY = 4, 0.8
 
 
 def _permutations() -> tuple[np.ndarray, np.ndarray]:
@@ -49,6 +52,61 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.mean(a == b))
 
 
+def with_signatures(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``fingerprint`` of every document; a null text counts as empty."""
+
+    def run(batches):
+        for batch in batches:
+            marks = [signature(shingles(text.as_py())).tobytes() for text in batch["text"]]
+            yield corpus.table_of(doc_id=batch["doc_id"], text=batch["text"], fingerprint=pa.array(marks, pa.binary()))
+
+    return corpus.id_and_text(docs).mapInArrow(run, "doc_id long, text string, fingerprint binary")
+
+
+def _verified(similarity: float):
+    """Keep pairs of texts that have at least this share of their shingles in common."""
+
+    def run(batches):
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                a, b = (np.unique(shingles(row[x])) for x in ("text", "other_text"))
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                found.append(common / (len(a) + len(b) - common) if len(a) + len(b) else 1.0)
+            keep = np.array(found) >= similarity
+            yield corpus.table_of(doc_id=batch["doc_id"], other_id=batch["other_id"], similarity=np.array(found, float)).filter(pa.array(keep))
+
+    return run
+
+
+def similar_documents(queries: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs of a query text and a different document text (``doc_id``, ``other_id``) with their exact ``similarity``.
+
+    Texts with equal fingerprints are searched once, under their smallest id.
+    Fingerprints are cut into bands; texts meet when one band agrees, which
+    texts of the given similarity miss about once in 10**7, and meeting pairs are verified
+    on their shingles. Meant for a stated set of queries against all documents.
+    """
+    def heads(frame: DataFrame, name: str) -> DataFrame:
+        first = F.min(F.struct("doc_id", "text")).alias("first")
+        return materialize(with_signatures(frame).groupBy("fingerprint").agg(first).select("fingerprint", "first.*"), name)
+
+    def bands(frame: DataFrame, name: str) -> DataFrame:
+        width = 2 * BAND_ROWS
+        cut = [F.struct(F.lit(i).alias("band"), F.substring("fingerprint", 1 + i * width, width).alias("marks"))
+               for i in range(PERMUTATIONS // BAND_ROWS)]
+        return frame.select(F.col("doc_id").alias(name), F.col("fingerprint").alias(f"{name}_print"), F.explode(F.array(*cut)).alias("cut")).select(
+            name, f"{name}_print", "cut.*")
+
+    asked, known = heads(queries, "minhash-queries"), heads(docs, "minhash-documents")
+    met = (bands(asked, "doc_id").join(bands(known, "other_id"), ["band", "marks"]).where("doc_id_print <> other_id_print")
+           .select("doc_id", "other_id").distinct())
+    texts = met.join(asked.select("doc_id", "text"), "doc_id").join(
+        known.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text")), "other_id")
+    return texts.mapInArrow(_verified(similarity), "doc_id long, other_id long, similarity double").select(
+        corpus.real_id().alias("doc_id"), corpus.real_id("other_id").alias("other_id"), "similarity")
+
+
 def _with_neighbours(batches):
     """Rows of a block come in order, after the document before the block; each is compared with the one before it."""
     before = marks_before = None

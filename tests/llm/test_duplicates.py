@@ -103,3 +103,15 @@ def test_each_document_is_compared_with_an_edit_and_its_neighbour(documents, wit
         assert (row.near_edited, row.near_next) == (minhash.likeness(marks[doc_id], edited), minhash.likeness(marks[doc_id], marks[after]))
     assert minhash.compare_with_edits(with_odd_ids).count() == len(texts()) + 3
     assert minhash.compare_with_edits(documents.limit(0)).count() == 0
+
+
+def test_search_finds_all_similar_texts(spark):
+    rows = []
+    for seed in range(30):
+        words = prose(seed, 200).split()
+        rows += [(10 * seed + i, " ".join(words[:200 - 6 * i] + prose(1000 + 10 * seed + i, 6 * i).split())) for i in range(6)]
+    docs = spark.createDataFrame([*rows, (999, rows[0][1]), (1000, None), (None, "")], "doc_id long, text string")
+    sets = {i: {tuple(text.lower().split()[k:k + 5]) for k in range(len(text.split()) - 4)} for i, text in rows}
+    expected = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets if a % 50 == 0 for b in sets if a != b}
+    found = {(row.doc_id, row.other_id): row.similarity for row in minhash.similar_documents(docs.where("doc_id % 50 = 0"), docs).collect()}
+    assert found == pytest.approx({pair: value for pair, value in expected.items() if value >= 0.8}) and len(found) > 6
