@@ -195,27 +195,3 @@ def row_lags(df: DataFrame, partition: Sequence[str], order: Sequence[str], valu
     out = local.join(F.broadcast(fixes), [_PID, _IDX], "left")
     return out.withColumns({name: F.coalesce(F.col(name), F.col(f"_fix_{k}"), F.lit(0.0))
                             for k, name in names.items()}).drop(_PID, _IDX, *[f"_fix_{k}" for k in names])
-
-
-def trends(df: DataFrame, stems: Sequence[str], pairs: Sequence[tuple[int, int]]) -> DataFrame:
-    """``<base>_trend_<a>_<b> = <stem>_<a> - <stem>_<b>``, base = stem without its last ``_part``."""
-    cols = {}
-    for stem in stems:
-        base = stem.rsplit("_", 1)[0] + "_trend"
-        for a, b in pairs:
-            cols[f"{base}_{a}_{b}"] = F.col(f"{stem}_{a}") - F.col(f"{stem}_{b}")
-    return df.withColumns(cols)
-
-
-# Guard added to the latest lag before dividing by it.
-RATIO_EPSILON = 1e-6
-
-
-def lag_mean_ratios(df: DataFrame, stems: Sequence[str]) -> DataFrame:
-    """``<stem>_mean_1_3`` (mean of zero-filled lags 1..3) and its ratio to lag 1."""
-    cols = {}
-    for stem in stems:
-        mean = (F.col(f"{stem}_1") + F.col(f"{stem}_2") + F.col(f"{stem}_3")) / F.lit(3.0)
-        cols[f"{stem}_mean_1_3"] = mean
-        cols[f"ratio_{stem}_mean_1_3_to_lag1"] = mean / (F.col(f"{stem}_1") + F.lit(RATIO_EPSILON))
-    return df.withColumns(cols)

@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.config import new_run_folder
+from demandcast.config import materialize, new_run_folder
 from demandcast.functions.calendar import month_of_period
+from demandcast.operators import derived_features as D
 from demandcast.operators import features as FT
 from demandcast.operators import lags as L
 from demandcast.operators.cleaning import FEATURES, monthly_rollup as rollup_panel
@@ -101,16 +102,15 @@ def group_mean_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def lag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short and yearly trends of an item's mean units, and the short price trend."""
     lags = _item_lags(_raw_panel(load_tables(spark, data_dir)))
-    out = L.trends(L.trends(lags, ["item_cnt_lag", "item_price_lag"], [(1, 2)]), ["item_cnt_lag"], [(1, 12)])
-    return out.select("item_id", "date_block_num", "item_cnt_trend_1_2", "item_cnt_trend_1_12",
-                      "item_price_trend_1_2")
+    wanted = ["item_cnt_trend_1_2", "item_cnt_trend_1_12", "item_price_trend_1_2"]
+    return D.with_features(lags, D.FROM_CALENDAR_LAGS, wanted).select("item_id", "date_block_num", *wanted)
 
 
 def lag_mean_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of an item's lags 1..3 and its ratio to lag 1."""
     lags = _item_lags(_raw_panel(load_tables(spark, data_dir)))
-    return L.lag_mean_ratios(lags, ["item_cnt_lag"]).select(
-        "item_id", "date_block_num", "item_cnt_lag_mean_1_3", "ratio_item_cnt_lag_mean_1_3_to_lag1")
+    wanted = ["item_cnt_lag_mean_1_3", "ratio_item_cnt_lag_mean_1_3_to_lag1"]
+    return D.with_features(lags, D.FROM_CALENDAR_LAGS, wanted).select("item_id", "date_block_num", *wanted)
 
 
 def _panel_with_attributes(t: Tables, shops: DataFrame) -> DataFrame:
@@ -168,14 +168,15 @@ def months_since_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
                     .cast("int").alias("months_since_first_sale")))
 
 
-def _item_shop_lags(panel: DataFrame, lags) -> DataFrame:
-    base = panel.select("date_block_num", "shop_id", "item_id", "item_cnt_month", "mean_month_price")
+def _item_shop_lags(panel: DataFrame) -> DataFrame:
+    base = materialize(panel.select("date_block_num", "shop_id", "item_id", "item_cnt_month", "mean_month_price"),
+                       "item-shop-panel")
     return FT.add_lag_bank(base, {"item": "item_id", "shop": "shop_id"})
 
 
 def revenue_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count lag x price lag for items and shops at lags 1 and 2, and their trend."""
-    out = FT.add_revenue(_item_shop_lags(_raw_panel(load_tables(spark, data_dir)), [1, 2]))
+    out = D.with_features(_item_shop_lags(_raw_panel(load_tables(spark, data_dir))), D.FROM_REVENUE)
     return out.select("date_block_num", "shop_id", "item_id", "item_revenue_lag_1", "item_revenue_lag_2",
                       "item_revenue_trend_1_2", "shop_revenue_lag_1", "shop_revenue_lag_2",
                       "shop_revenue_trend_1_2")
@@ -183,7 +184,7 @@ def revenue_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_shop_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """An item's previous-period mean units over its shop's previous-period mean units."""
-    out = FT.add_revenue(_item_shop_lags(_raw_panel(load_tables(spark, data_dir)), [1]))
+    out = D.with_features(_item_shop_lags(_raw_panel(load_tables(spark, data_dir))), D.FROM_REVENUE)
     return out.select("date_block_num", "shop_id", "item_id", "item_percent_of_shop_cnt")
 
 

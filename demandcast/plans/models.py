@@ -25,6 +25,7 @@ from demandcast.functions.metrics import METRICS
 from demandcast.operators import knn as K
 from demandcast.operators import linear as LIN
 from demandcast.operators.folds import Fold, assign_roles, fold_bounds, holdout_bounds
+from demandcast.streaming.upsert import overwrite_partitions
 from demandcast.plans.validation import LABEL, N_SPLITS, SLIDING_TRAIN_SIZE, ModelPanel, model_panel
 
 # Chosen elastic net: overall strength and share of the L1 penalty.
@@ -130,14 +131,7 @@ def append_metric_log(metrics: DataFrame, path: str) -> None:
     The log is partitioned by model and written with dynamic partition
     overwrite, so rerunning one model leaves the others untouched.
     """
-    spark = metrics.sparkSession
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (metrics.select("model", F.col("fold").cast("int"), "metric", "value")
-         .write.mode("overwrite").partitionBy("model").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+    overwrite_partitions(metrics.select("model", F.col("fold").cast("int"), "metric", "value"), path, ["model"])
 
 
 def read_metric_log(spark: SparkSession, path: str) -> DataFrame:
@@ -205,17 +199,22 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- trees -------------------------------------------------------------------
 
+def smallest_leaf(min_split: int) -> int:
+    """Rows that a leaf needs so that no node with fewer than ``min_split`` rows can split."""
+    return max(1, (min_split + 1) // 2)
+
+
 def forest(num_trees: int, max_depth: int, subset: str, min_split: int, seed: int = SEED):
-    """MLlib random forest; ``min_split`` (rows needed to split) maps to half as leaf size."""
+    """MLlib random forest; ``min_split`` (rows needed to split) maps to half of it, rounded up, as leaf size."""
     return RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy=subset,
-                                 minInstancesPerNode=max(1, min_split // 2), seed=seed,
+                                 minInstancesPerNode=smallest_leaf(min_split), seed=seed,
                                  featuresCol="features", labelCol=LABEL)
 
 
 def boosting(num_trees: int, rate: float, max_depth: int, min_split: int, seed: int = SEED):
     """MLlib gradient-boosted trees on squared error."""
     return GBTRegressor(maxIter=num_trees, stepSize=rate, maxDepth=max_depth, lossType="squared",
-                        minInstancesPerNode=max(1, min_split // 2), seed=seed,
+                        minInstancesPerNode=smallest_leaf(min_split), seed=seed,
                         featuresCol="features", labelCol=LABEL)
 
 
@@ -428,7 +427,7 @@ def train_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_feature_build(spark, load_tables(spark, data_dir))
     feats = feature_columns()
     assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep")
-    model = Pipeline(stages=[assembler, forest(150, 10, "log2", 2)]).fit(run.training.na.fill(0, subset=feats))
+    model = Pipeline(stages=[assembler, forest(150, 10, "log2", 40)]).fit(run.training.na.fill(0, subset=feats))
     model.write().overwrite().save(f"{run.folder}/forest_model")
     scored = model.transform(run.scoring.na.fill(0, subset=feats))
     forecast = scored.select(F.col("ID").cast("long"), F.floor("prediction").cast("double").alias(LABEL))

@@ -119,13 +119,13 @@ def key_coverage_except(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for key in ("shop_id", "item_id"):
         g = grid.select(key).distinct()
-        missing = g.join(sales.select(key), key, "left_anti")
+        missing = g.join(sales.select(key).distinct(), key, "left_anti")
         rows.append(g.agg(F.count(F.lit(1)).alias("n_grid"))
                     .crossJoin(missing.agg(F.count(F.lit(1)).alias("n_missing")))
                     .select(F.lit(key).alias("key_name"), "n_grid", "n_missing"))
     cats = items.select("item_id", "item_category_id")
     grid_cats = grid.select("item_id").join(cats, "item_id").select("item_category_id").distinct()
-    sold_cats = sales.select("item_id").distinct().join(cats, "item_id").select("item_category_id")
+    sold_cats = sales.select("item_id").distinct().join(cats, "item_id").select("item_category_id").distinct()
     missing = grid_cats.join(sold_cats, "item_category_id", "left_anti")
     rows.append(grid_cats.agg(F.count(F.lit(1)).alias("n_grid"))
                 .crossJoin(missing.agg(F.count(F.lit(1)).alias("n_missing")))
@@ -140,7 +140,7 @@ def cold_start_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid items without any sales line, with their name, category and grid rows."""
     t = load_tables(spark, data_dir)
     grid_items = t.forecast_grid.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_grid_shops"))
-    unseen = grid_items.join(t.sales_train.select("item_id"), "item_id", "left_anti")
+    unseen = grid_items.join(t.sales_train.select("item_id").distinct(), "item_id", "left_anti")
     return (unseen.join(t.items, "item_id", "left")
             .select("item_id", "item_name", "item_category_id", F.col("n_grid_shops").cast("long")))
 

@@ -1,57 +1,58 @@
 """Streaming ingest: validated, de-duplicated lines and a quarantine side output.
 
-Two queries share the line stream. Valid lines drop exact copies (all
-columns, ``loaded_at`` included) and go to a Parquet file sink partitioned
-by period; invalid lines go, with their reason, to a quarantine file sink.
-File sinks commit each micro-batch through the checkpoint's log, so a stop
-and restart neither loses nor repeats a line. The de-duplication state is
-keyed on the full line with a watermark on ``loaded_at``: copies of a line
-share its ``loaded_at``, so state can be dropped once the stream (which
-arrives in ``loaded_at`` order) has moved past it.
+Exact copies of a line (all columns, ``loaded_at`` included) are kept once,
+however far apart they arrive. The table of valid lines is itself the
+memory of what was seen: each micro-batch is compared with the stored lines
+of the same periods and landing times, and what is new is written to
+partitions of its own. A replayed batch replaces those partitions, so a
+stop and restart neither loses nor repeats a line. Invalid lines go, with
+their reason, to a quarantine table in the same way.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandcast.operators.validation_rules import LINE_COLUMNS, VALID_COLUMNS, with_checks
-
-# How far behind the newest landed line a copy of a line may still arrive.
-COPY_DELAY = "1 day"
-
-
-@dataclass
-class IngestQueries:
-    valid: StreamingQuery
-    quarantine: StreamingQuery
+from demandcast.streaming.upsert import has_rows, overwrite_partitions, table_or_empty
+
+PERIOD = "date_block_num"
+VALID = ("sale_date date, date_block_num int, shop_id long, item_id long, item_price double, item_cnt_day double, "
+         "loaded_at timestamp")
+
+
+def _add_batch(shops: DataFrame, items: DataFrame, out: str):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        number = F.lit(batch_id).cast("long").alias("batch")
+        checked = with_checks(batch.select(*LINE_COLUMNS), shops, items).persist()
+        overwrite_partitions(checked.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason", number),
+                             f"{out}/quarantine", ["batch"])
+        new = checked.where(F.col("reason").isNull()).dropDuplicates(LINE_COLUMNS)
+        if has_rows(spark, f"{out}/valid"):
+            # Copies share their landing time, so only files that cover the batch's times are read.
+            first, last = checked.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+            seen = spark.read.parquet(f"{out}/valid").where(
+                (F.col("batch") != batch_id) & F.col("loaded_at").between(F.lit(first), F.lit(last)))
+            new = new.join(seen, [new[c].eqNullSafe(seen[c]) for c in LINE_COLUMNS], "left_anti")
+        # Written before the overwrite, which may replace files of an interrupted run of this batch.
+        new = new.select(*dict.fromkeys([*LINE_COLUMNS, *VALID_COLUMNS]), number).checkpoint(eager=True)
+        overwrite_partitions(new, f"{out}/valid", [PERIOD, "batch"])
+        checked.unpersist()
+
+    return run
 
 
 def start_ingest(lines: DataFrame, shops: DataFrame, items: DataFrame, out: str, checkpoints: str,
-                 available_now: bool = True) -> IngestQueries:
-    """Start the valid-line and quarantine queries; outputs under ``out``."""
-    checked = with_checks(lines.select(*LINE_COLUMNS), shops, items)
-    valid = (checked.where(F.col("reason").isNull())
-             .withWatermark("loaded_at", COPY_DELAY)
-             .dropDuplicates(LINE_COLUMNS)
-             .select(*VALID_COLUMNS))
-    quarantine = checked.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
-
-    def sink(df, path, name, partition=None):
-        w = (df.writeStream.format("parquet").option("path", path)
-             .option("checkpointLocation", f"{checkpoints}/{name}").outputMode("append"))
-        if partition:
-            w = w.partitionBy(partition)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-        return w.start()
-
-    return IngestQueries(sink(valid, f"{out}/valid", "valid", "date_block_num"),
-                         sink(quarantine, f"{out}/quarantine", "quarantine"))
+                 available_now: bool = True) -> StreamingQuery:
+    """Start the ingest; the tables ``valid`` and ``quarantine`` are kept under ``out``."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return (lines.writeStream.foreachBatch(_add_batch(shops, items, out)).option("checkpointLocation", f"{checkpoints}/ingest")
+            .trigger(**trigger).start())
 
 
 def read_valid(spark, out: str) -> DataFrame:
     """The ingested valid lines."""
-    return spark.read.parquet(f"{out}/valid").select(*VALID_COLUMNS)
+    return table_or_empty(spark, f"{out}/valid", VALID).select(*VALID_COLUMNS)

@@ -22,21 +22,11 @@ from pyspark.sql import functions as F
 
 from demandcast.operators import lags as L
 from demandcast.operators.validation_rules import LINE_COLUMNS
-from demandcast.streaming.upsert import _exists, table_or_empty
+from demandcast.streaming.upsert import has_rows, overwrite_partitions, table_or_empty
 
 PERIOD = "date_block_num"
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
-    spark = df.sparkSession
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
-
-
 class LineStore:
     """De-duplicated sales lines and their monthly totals under one folder."""
 
@@ -57,7 +47,7 @@ class LineStore:
         periods = [r[0] for r in incoming.select(PERIOD).distinct().collect()]
         if not periods:
             return 0
-        if _exists(self.spark, self.lines_path):
+        if has_rows(self.spark, self.lines_path):
             stored = self.spark.read.parquet(self.lines_path).where(F.col(PERIOD).isin(periods))
             cond = [incoming[c].eqNullSafe(stored[c]) for c in LINE_COLUMNS]
             new = incoming.join(stored, cond, "left_anti")
@@ -72,7 +62,7 @@ class LineStore:
                   .agg(F.coalesce(F.sum("item_cnt_day"), F.lit(0.0)).alias("item_cnt_month"),
                        F.max("loaded_at").alias("last_loaded_at"))
                   .checkpoint(eager=True))
-        _overwrite_partitions(totals, self.totals_path, [PERIOD])
+        overwrite_partitions(totals, self.totals_path, [PERIOD])
         return added
 
 
@@ -102,7 +92,7 @@ class ItemLagStore:
         lines = batch.select(*LINE_COLUMNS).withColumn("batch", F.lit(batch_id)).checkpoint(eager=True)
         periods = sorted(r[0] for r in lines.select(PERIOD).distinct().collect())
         if periods:
-            _overwrite_partitions(lines, self.lines_path, [PERIOD, "batch"])
+            overwrite_partitions(lines, self.lines_path, [PERIOD, "batch"])
             self._refresh_means(periods)
             affected = sorted({p + k for p in periods for k in [0, *LAG_OFFSETS]})
             self._refresh_lags(affected)
@@ -117,7 +107,7 @@ class ItemLagStore:
         means = (cells.groupBy("item_id", PERIOD)
                  .agg(F.avg("item_cnt_month").alias("cnt"), F.avg("mean_month_price").alias("price"))
                  .checkpoint(eager=True))
-        _overwrite_partitions(means, self.means_path, [PERIOD])
+        overwrite_partitions(means, self.means_path, [PERIOD])
 
     def _refresh_lags(self, periods: Sequence[int]) -> None:
         needed = sorted({p - k for p in periods for k in [0, *LAG_OFFSETS]})
@@ -132,7 +122,7 @@ class ItemLagStore:
         table = table.withColumns(cols).withColumns({
             f"{stem}_{k}": F.coalesce(F.col(f"{stem}_{k}"), F.lit(0.0))
             for stem, ks in (("item_cnt_lag", COUNT_LAGS), ("item_price_lag", PRICE_LAGS)) for k in ks})
-        _overwrite_partitions(table.checkpoint(eager=True), self.lags_path, [PERIOD])
+        overwrite_partitions(table.checkpoint(eager=True), self.lags_path, [PERIOD])
 
     def lags(self) -> DataFrame:
         cols = ["item_id", PERIOD]
