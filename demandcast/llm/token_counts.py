@@ -21,7 +21,7 @@ from demandcast.llm.tokenizers_folder import tokenizer_file
 
 MAX_TOKENS = 4096
 # Words that a task gathers before it passes pre-token frequencies on.
-GATHERED = 2_000_000
+GATHERED = 5_000_000
 # A pre-token in more of a task's documents than this is counted in place, so that none gathers in one task.
 COMMON = 32
 PRE_TOKEN = re.compile(" +[^ ]*")
