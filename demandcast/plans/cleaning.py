@@ -11,9 +11,10 @@ cluster's checkpoint root. Two profiles exist (see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.config import new_run_folder
@@ -184,36 +185,51 @@ outliers_excluding_ones = _trim_query("excluding_ones")
 outliers_median_centred = _trim_query("median_centred")
 
 
-def _all_bounds(panel: DataFrame) -> DataFrame:
-    """One row per rule: ``rule, lower, upper``."""
-    frames = [outliers.bounds(panel, "item_cnt_month", r).select(F.lit(r).alias("rule"), "lower", "upper")
-              for r in RULE_ORDER]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def _rule_bounds(df: DataFrame, column: str, rules: Sequence[str]) -> list[tuple[str, Column, Column]]:
+    """Each rule with its two bounds as constants."""
+    found = [(rule, *outliers.bounds(df, column, rule).select("lower", "upper").first()) for rule in rules]
+    return [(rule, F.lit(lower).cast("double"), F.lit(upper).cast("double")) for rule, lower, upper in found]
+
+
+def _inside(column: str, lower: Column, upper: Column) -> Column:
+    """Whether a value is kept; null values and null bounds keep nothing."""
+    return F.coalesce(F.col(column).between(lower, upper), F.lit(False))
+
+
+def _total(column: str, kept: Column | None = None) -> Column:
+    value = F.col(column) if kept is None else F.when(kept, F.col(column))
+    return F.coalesce(F.sum(value), F.lit(0.0)).cast("double")
 
 
 def outlier_method_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bounds, rows removed and share removed for each of the five rules."""
+    """Bounds, rows removed and share removed for each of the five rules, all in one pass over the totals."""
     panel = raw_monthly_units(spark, data_dir)
-    b = F.broadcast(_all_bounds(panel).cache())
-    x = F.col("item_cnt_month")
-    kept = x.between(F.col("lower"), F.col("upper"))
-    return (panel.crossJoin(b).groupBy("rule", "lower", "upper")
-            .agg(F.count_if(~F.coalesce(kept, F.lit(False))).alias("removed"),
-                 F.count(F.lit(1)).alias("n"))
-            .select("rule", "lower", "upper", F.col("removed").cast("long"),
-                    (F.col("removed") / F.col("n")).alias("share_removed")))
+    rows = [F.struct(F.lit(rule).alias("rule"), lower.alias("lower"), upper.alias("upper"),
+                     F.count_if(~_inside("item_cnt_month", lower, upper)).alias("removed"), F.count(F.lit(1)).alias("n"))
+            for rule, lower, upper in _rule_bounds(panel, "item_cnt_month", RULE_ORDER)]
+    return panel.agg(F.array(*rows).alias("rows")).select(F.inline("rows")).where("n > 0").select(
+        "rule", "lower", "upper", "removed", (F.col("removed") / F.col("n")).alias("share_removed"))
 
 
 def outlier_monthly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units per period with no trimming and under each of the five rules."""
+    """Units per period with no trimming and under each of the five rules, all in one pass over the totals."""
     panel = raw_monthly_units(spark, data_dir)
-    b = _all_bounds(panel).unionByName(
-        spark.createDataFrame([("none", None, None)], "rule string, lower double, upper double"))
-    x = F.col("item_cnt_month")
-    kept = (F.col("rule") == "none") | F.coalesce(x.between(F.col("lower"), F.col("upper")), F.lit(False))
-    return (panel.crossJoin(F.broadcast(b.cache()))
-            .groupBy("date_block_num", "rule")
-            .agg(F.coalesce(F.sum(F.when(kept, x)), F.lit(0.0)).alias("units")))
+    rows = [F.struct(F.lit("none").alias("rule"), _total("item_cnt_month").alias("units"))]
+    rows += [F.struct(F.lit(rule).alias("rule"), _total("item_cnt_month", _inside("item_cnt_month", lower, upper)).alias("units"))
+             for rule, lower, upper in _rule_bounds(panel, "item_cnt_month", RULE_ORDER)]
+    return panel.groupBy("date_block_num").agg(F.array(*rows).alias("rows")).select("date_block_num", F.inline("rows"))
+
+
+# Rules that single lines are judged by, for each measure.
+LINE_RULES = {"item_price": ["sigma", "iqr"], "item_cnt_day": ["sigma", "iqr", "mean_deviation"]}
+
+
+def line_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period: what outlier rules on line prices and daily units would remove, and the totals before and after."""
+    sales = load_tables(spark, data_dir).sales_train
+    rows = [F.struct(F.lit(measure).alias("measure"), F.lit(rule).alias("rule"), lower.alias("lower"), upper.alias("upper"),
+                     F.count(F.lit(1)).alias("n_lines"), F.count_if(~_inside(measure, lower, upper)).alias("removed"),
+                     _total(measure).alias("total_before"), _total(measure, _inside(measure, lower, upper)).alias("total_after"))
+            for measure, rules in LINE_RULES.items() for rule, lower, upper in _rule_bounds(sales, measure, rules)]
+    return sales.groupBy("date_block_num").agg(F.array(*rows).alias("rows")).select("date_block_num", F.inline("rows")).select(
+        "measure", "rule", "date_block_num", "lower", "upper", "n_lines", "removed", "total_before", "total_after")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-PLAN_MODULES = ["cleaning", "profiling", "features", "encoding", "validation", "models", "ingest"]
+PLAN_MODULES = ["cleaning", "profiling", "features", "encoding", "validation", "models", "ingest", "panels"]
 
 
 def find_job(name: str):
