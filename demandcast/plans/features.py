@@ -124,7 +124,11 @@ def _panel_with_attributes(t: Tables, shops: DataFrame) -> DataFrame:
 def lag_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar lags of price and units for six keys, for every raw panel row."""
     t = load_tables(spark, data_dir)
-    shops = shop_attrs(rekey_dimension(t.shops, verdict_mapping(t)), t.shop_name_fixes)
+    rekeyed = materialize(rekey_dimension(t.shops, verdict_mapping(t)), "rekeyed-shops")
+    # Attributes belong to the new ids; the panel has the raw ones.
+    attributes = shop_attrs(rekeyed, t.shop_name_fixes)
+    shops = (rekeyed.select(F.col("old_shop_id").alias("_old"), "shop_id").join(attributes, "shop_id")
+             .drop("shop_id").withColumnRenamed("_old", "shop_id"))
     panel = _write(_panel_with_attributes(t, shops), f"{new_run_folder(spark, 'lag-bank')}/panel")
     out = FT.add_lag_bank(panel)
     cols = ["date_block_num", "shop_id", "item_id"]
@@ -229,8 +233,14 @@ def run_feature_build(spark: SparkSession, t: Tables, folder: str | None = None,
     folder = folder or new_run_folder(spark, "features")
     clean = run_cleaning(spark, t, FEATURES, features_mapping(spark) if mapping is None else mapping,
                          folder=f"{folder}/clean")
-    stacked = stack_horizon(clean.panel, clean.grid, t.items, horizon)
-    shops = shop_attrs(clean.shops, t.shop_name_fixes).select(
+    return features_from_clean(t, clean.panel, clean.grid, clean.shops, folder, horizon)
+
+
+def features_from_clean(t: Tables, history: DataFrame, grid: DataFrame, rekeyed_shops: DataFrame, folder: str,
+                        horizon: int) -> FeatureRun:
+    """Features of a clean history and of the grid's (shop, item) pairs at period ``horizon``."""
+    stacked = stack_horizon(history, grid, t.items, horizon)
+    shops = shop_attrs(rekeyed_shops, t.shop_name_fixes).select(
         "shop_id", "shop_city_encoded", "shop_type_encoded")
     cats = category_attrs(t.item_categories).select("item_category_id", "sub_category_encoded")
     panel = (stacked.join(bounded_broadcast(shops), "shop_id", "left")

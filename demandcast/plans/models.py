@@ -13,20 +13,29 @@ import math
 import random
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandcast.config import new_run_folder
+from demandcast.config import materialize, new_run_folder
 from demandcast.functions.metrics import METRICS
 from demandcast.operators import knn as K
 from demandcast.operators import linear as LIN
+from demandcast.operators.cleaning import FEATURES, monthly_totals, price_filter
+from demandcast.operators.features import feature_columns
 from demandcast.operators.folds import Fold, assign_roles, fold_bounds, holdout_bounds
-from demandcast.streaming.upsert import overwrite_partitions
+from demandcast.operators.matching import apply_rekey
+from demandcast.operators.outliers import keep_within
+from demandcast.operators.positions import with_positions
+from demandcast.plans.cleaning import features_mapping, run_cleaning
+from demandcast.plans.features import features_from_clean, run_feature_build
 from demandcast.plans.validation import LABEL, N_SPLITS, SLIDING_TRAIN_SIZE, ModelPanel, model_panel
+from demandcast.sources.tables import load_tables
+from demandcast.streaming.upsert import overwrite_partitions
 
 # Chosen elastic net: overall strength and share of the L1 penalty.
 ELASTIC_NET_ALPHA, ELASTIC_NET_L1_RATIO = 0.004, 0.3
@@ -418,18 +427,19 @@ def shapley_importance(spark: SparkSession, data_dir: str, n_rows: int = 100) ->
 
 # -- final forecast ----------------------------------------------------------
 
+def fit_forecast_model(training: DataFrame) -> PipelineModel:
+    """The forecasting forest on all features of the training rows; missing values count as 0."""
+    feats = feature_columns()
+    assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep")
+    return Pipeline(stages=[assembler, forest(150, 10, "log2", 40)]).fit(training.na.fill(0, subset=feats))
+
+
 def train_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a 150-tree forest on the feature history and write floored forecasts per grid ID."""
-    from demandcast.operators.features import feature_columns
-    from demandcast.plans.features import run_feature_build
-    from demandcast.sources.tables import load_tables
-
     run = run_feature_build(spark, load_tables(spark, data_dir))
-    feats = feature_columns()
-    assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep")
-    model = Pipeline(stages=[assembler, forest(150, 10, "log2", 40)]).fit(run.training.na.fill(0, subset=feats))
+    model = fit_forecast_model(run.training)
     model.write().overwrite().save(f"{run.folder}/forest_model")
-    scored = model.transform(run.scoring.na.fill(0, subset=feats))
+    scored = model.transform(run.scoring.na.fill(0, subset=feature_columns()))
     forecast = scored.select(F.col("ID").cast("long"), F.floor("prediction").cast("double").alias(LABEL))
     path = f"{run.folder}/forecast"
     forecast.write.mode("overwrite").parquet(path)
@@ -437,3 +447,32 @@ def train_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     # The submission file: headed CSV of (ID, item_cnt_month).
     written.write.mode("overwrite").option("header", True).csv(f"{run.folder}/forecast_csv")
     return written
+
+
+def forecast_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the forecasting forest per item category on the last known month.
+
+    That month is hidden from cleaning bounds, features and training: its
+    (shop, item) pairs take the place of the forecast grid. The baseline
+    predicts the mean units of the training rows everywhere.
+    """
+    t = load_tables(spark, data_dir)
+    folder = new_run_folder(spark, "holdout")
+    last = t.sales_train.agg(F.max("date_block_num")).first()[0]
+    history = replace(t, sales_train=t.sales_train.where(F.col("date_block_num") < last))
+    clean = run_cleaning(spark, history, FEATURES, features_mapping(spark), folder=f"{folder}/clean")
+    sold = price_filter(t.sales_train.where(F.col("date_block_num") == last), FEATURES.drop_zero_price)
+    totals = monthly_totals(apply_rekey(sold, clean.shops), with_price=False).join(
+        clean.grid.select("shop_id").distinct(), "shop_id", "left_semi")
+    bounds = clean.report.select("lower", "upper")
+    tested = materialize(with_positions(keep_within(totals, LABEL, bounds), ["shop_id", "item_id"], output="ID"), "holdout-rows")
+    run = features_from_clean(history, clean.panel, tested.select("ID", "shop_id", "item_id"), clean.shops, folder, last)
+    scored = fit_forecast_model(run.training).transform(run.scoring.na.fill(0, subset=feature_columns()))
+    mean = run.training.agg(F.avg(LABEL)).first()[0]
+    # A filled feature cannot tell a missing category from category 0.
+    predicted = scored.select("ID", "prediction").join(tested.select("ID", "item_id", LABEL), "ID").join(
+        t.items.select("item_id", "item_category_id"), "item_id", "left")
+    rmse = METRICS["RMSE"]
+    return predicted.groupBy("item_category_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(LABEL).alias("actual_units"), F.sum("prediction").alias("predicted_units"),
+        rmse(F.col("prediction"), F.col(LABEL)).alias("model_rmse"), rmse(F.lit(mean), F.col(LABEL)).alias("baseline_rmse"))
