@@ -8,6 +8,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import OneHotEncoder
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,6 @@ from demandcast.operators.joins import bounded_broadcast
 from demandcast.operators.lags import calendar_lags
 from demandcast.operators.positions import with_positions
 
-# Largest number of levels turned into separate one-hot columns.
-MAX_ONE_HOT_LEVELS = 1_000
-
 
 def label_codes(values: DataFrame, column: str, output: str | None = None) -> DataFrame:
     """``column -> output`` codes: 0-based rank among distinct non-NULL values.
@@ -30,12 +29,6 @@ def label_codes(values: DataFrame, column: str, output: str | None = None) -> Da
     return coded.select(column, F.col("_code").cast("int").alias(output))
 
 
-def label_encode(df: DataFrame, column: str, output: str | None = None) -> DataFrame:
-    """Add ``<column>_encoded`` computed over the values present in ``df``."""
-    codes = label_codes(df, column, output)
-    return df.join(bounded_broadcast(codes), column, "left")
-
-
 def target_encode(df: DataFrame, key: str, *, label: str = "item_cnt_month",
                   history: DataFrame | None = None) -> DataFrame:
     """``<key>_TE`` = mean label of the same key one period earlier, 0 if absent.
@@ -51,20 +44,22 @@ def target_encode(df: DataFrame, key: str, *, label: str = "item_cnt_month",
             .withColumn(f"{key}_TE_NAN", F.col(f"{stem}_1_nan").cast("int")).drop(f"{stem}_1_nan"))
 
 
-def one_hot_encode(df: DataFrame, column: str, drop_first: bool = True) -> DataFrame:
-    """Integer ``<column>_<level>`` columns; the first sorted level and the source are dropped.
+def one_hot_encode(df: DataFrame, column: str, output: str | None = None) -> DataFrame:
+    """Add ``<column>_onehot``: a sparse 0/1 vector with one place for each sorted level but the first.
 
-    The level list is gathered on the driver, so the number of levels is
-    checked against ``MAX_ONE_HOT_LEVELS``; wider keys belong in a sparse
-    ``OneHotEncoder`` vector instead.
+    Vectors hold any number of levels. A row with the first level, or with
+    none, is all zeros.
     """
-    levels = (df.select(column).where(F.col(column).isNotNull()).distinct()
-              .orderBy(column).limit(MAX_ONE_HOT_LEVELS + 1).collect())
-    if len(levels) > MAX_ONE_HOT_LEVELS:
-        raise ValueError(f"{column} has more than {MAX_ONE_HOT_LEVELS} levels")
-    values = [r[0] for r in levels][1 if drop_first else 0:]
-    return df.withColumns({f"{column}_{v}": (F.col(column) == F.lit(v)).cast("int")
-                           for v in values}).drop(column)
+    output = output or f"{column}_onehot"
+    codes = label_codes(df, column, "_level")
+    levels = codes.count()
+    if levels < 2:
+        return df.withColumn(output, array_to_vector(F.array().cast("array<double>")))
+    # The encoder leaves out the last index, which is where the first level and missing ones are put.
+    first_last = F.coalesce(F.pmod(F.col("_level") - 1, F.lit(levels)), F.lit(levels - 1)).cast("double")
+    indexed = df.join(bounded_broadcast(codes), column, "left").withColumn("_level", first_last)
+    size = df.sparkSession.createDataFrame([(float(levels - 1),)], "_level double")
+    return OneHotEncoder(inputCols=["_level"], outputCols=[output]).fit(size).transform(indexed).drop("_level")
 
 
 # Length of the calendar cycle, in months.

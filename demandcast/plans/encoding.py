@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandcast.config import materialize
 from demandcast.operators import encoders as E
 from demandcast.operators.cleaning import monthly_rollup as rollup_panel
 from demandcast.sources.tables import load_tables
@@ -13,8 +14,9 @@ KEY = ["date_block_num", "shop_id", "item_id"]
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uncleaned monthly panel, written once: encoders read it several times."""
     t = load_tables(spark, data_dir)
-    return rollup_panel(t.sales_train, t.items)
+    return materialize(rollup_panel(t.sales_train, t.items), "encoding-panel")
 
 
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +30,8 @@ def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Panel keys with one 0/1 column per shop id except the first (``shop_id_<v>``)."""
-    panel = _panel(spark, data_dir).select(*KEY)
-    encoded = E.one_hot_encode(panel.withColumn("shop", panel["shop_id"]), "shop_id")
-    return encoded.withColumnRenamed("shop", "shop_id")
+    """Panel keys with the shop as a sparse 0/1 vector (``shop_id_onehot``), the first shop left out."""
+    return E.one_hot_encode(_panel(spark, data_dir).select(*KEY), "shop_id").select(*KEY, "shop_id_onehot")
 
 
 def cyclical_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -371,7 +371,9 @@ def sample_params(model: str, rng: random.Random) -> dict:
 
 def _trial_predictions(mp: ModelPanel, folds, model: str, params: dict) -> DataFrame:
     if model == "elastic_net":
-        return linear_backtest(mp, folds, elastic_net_solver(params["alpha"], params["l1_ratio"]))
+        # A trial is scored as it stands after its number of rounds.
+        return linear_backtest(mp, folds, lambda m: LIN.solve_elastic_net(
+            m, params["alpha"], params["l1_ratio"], params["max_iter"], must_settle=False))
     if model == "boosting":
         return estimator_backtest(mp, folds, lambda: boosting(
             params["n_estimators"], params["learning_rate"], params["max_depth"], params["min_samples_split"]))
