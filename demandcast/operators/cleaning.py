@@ -62,6 +62,27 @@ def monthly_totals(sales: DataFrame, keys=None, with_price: bool = True) -> Data
     return sales.groupBy(*keys).agg(*aggs)
 
 
+def valid_line_totals(sales: DataFrame, drop_zero_price: bool) -> DataFrame:
+    """Totals of the valid lines of every (period, shop, item) that has any line, valid or not.
+
+    These can be added up again under other shop ids, and their number is
+    that of the uncleaned monthly rows, so raw lines are read only once.
+    """
+    valid = ~invalid_price(F.col("item_price"), drop_zero_price)
+    price = F.when(valid, F.col("item_price"))
+    return sales.groupBy(*PANEL_KEY).agg(
+        F.count_if(valid).alias("valid_lines"), F.sum(F.when(valid, F.col("item_cnt_day"))).alias("units"),
+        F.sum(price).alias("price_sum"), F.count(price).alias("priced_lines"))
+
+
+def merged_totals(totals: DataFrame, with_price: bool) -> DataFrame:
+    """Monthly units (and mean line price) from re-keyed ``valid_line_totals``."""
+    aggs = [F.coalesce(F.sum("units"), F.lit(0.0)).alias("item_cnt_month")]
+    if with_price:
+        aggs.append(F.try_divide(F.sum("price_sum"), F.sum("priced_lines")).alias("mean_month_price"))
+    return totals.where("valid_lines > 0").groupBy(*PANEL_KEY).agg(*aggs)
+
+
 def add_category_and_month(panel: DataFrame, items: DataFrame) -> DataFrame:
     """Attach ``item_category_id`` (NULL for unknown items) and calendar ``month``."""
     cats = items.select("item_id", "item_category_id")

@@ -92,7 +92,7 @@ def series_row_lags(df: DataFrame, partition: Sequence[str], order: Sequence[str
     """Row lags inside short series (e.g. one shop-item series, one row per period).
 
     Uses a window, so each series is sorted in one task; only for groups
-    whose size is bounded by the number of periods. ``<stem>_<k>`` is 0 when
+    whose size is bounded by the numbers of shops and periods. ``<stem>_<k>`` is 0 when
     there is no k-th earlier row, its value is NULL or the key has a NULL.
     """
     w = Window.partitionBy(*partition).orderBy(*order)

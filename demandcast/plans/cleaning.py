@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from demandcast.config import new_run_folder
 from demandcast.operators import outliers
-from demandcast.operators.cleaning import (BASIC, FEATURES, PANEL_KEY, CleaningProfile,
-                                           monthly_totals, price_filter)
+from demandcast.operators.cleaning import (BASIC, FEATURES, PANEL_KEY, CleaningProfile, add_category_and_month,
+                                           merged_totals, monthly_totals, valid_line_totals)
 from demandcast.operators.cleaning import monthly_rollup as rollup_panel
 from demandcast.operators.matching import (apply_rekey, best_matches, fixed_mapping,
                                            match_decisions as decisions, rekey_dimension)
@@ -49,7 +49,8 @@ def verdict_mapping(tables: Tables) -> DataFrame:
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Rows of one partition meet in few tasks, which write few files; large partitions are split.
+        writer = df.hint("rebalance", *map(F.col, partition_by)).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -67,9 +68,9 @@ def run_cleaning(spark: SparkSession, tables: Tables, profile: CleaningProfile =
     mapping = (verdict_mapping(tables) if mapping is None else mapping).cache()
     shops = _write(rekey_dimension(tables.shops, mapping), f"{folder}/shops")
 
-    sales = apply_rekey(price_filter(tables.sales_train, profile.drop_zero_price), shops)
-    raw_panel = rollup_panel(sales, tables.items, with_price=profile.keep_price)
-    raw_panel = _write(raw_panel, f"{folder}/untrimmed_panel", ["date_block_num"])
+    totals = _write(valid_line_totals(tables.sales_train, profile.drop_zero_price), f"{folder}/line_totals")
+    raw_panel = add_category_and_month(merged_totals(apply_rekey(totals, shops), profile.keep_price), tables.items)
+    raw_panel = _write(raw_panel, f"{folder}/untrimmed_panel")
     bounds = outliers.bounds(raw_panel, "item_cnt_month", profile.outlier_rule).cache()
     cols = ["date_block_num", "shop_id", "item_id", "item_cnt_month"]
     if profile.keep_price:
@@ -80,7 +81,7 @@ def run_cleaning(spark: SparkSession, tables: Tables, profile: CleaningProfile =
 
     grid = _write(apply_rekey(tables.forecast_grid, shops).select("ID", "shop_id", "item_id"),
                   f"{folder}/grid")
-    raw_rows = monthly_totals(tables.sales_train, with_price=False).count()
+    raw_rows = totals.count()
     clean_rows = panel.count()
     report = (bounds.select(
         F.lit(profile.name).alias("profile"), "lower", "upper",
