@@ -6,9 +6,10 @@ restricted to the periods the batch touches), appends them, and rewrites
 the totals of the touched periods only. Re-applying a batch adds nothing.
 
 ``ItemLagStore`` keeps item calendar lags current. Lines are stored per
-(period, batch id), so re-applying a batch overwrites its own files; item
-means and lag rows are recomputed only for the periods a batch touched and
-the periods whose lags read them. A batch is marked applied after all its
+(period, batch id), so re-applying a batch overwrites its own files. Means
+and lags are stored in versions: a batch writes new rows only for the items
+and periods that it touched, and for the later periods whose lags read them;
+the newest version of a row counts. A batch is marked applied after all its
 writes, so a restarted run skips finished batches and redoes an interrupted
 one without double counting.
 """
@@ -87,42 +88,51 @@ class ItemLagStore:
 
     def apply(self, batch_id: str, batch: DataFrame) -> bool:
         """Apply one batch unless it was already applied; True if work was done."""
-        if batch_id in self.applied():
+        done = self.applied()
+        if batch_id in done:
             return False
         lines = batch.select(*LINE_COLUMNS).withColumn("batch", F.lit(batch_id)).checkpoint(eager=True)
-        periods = sorted(r[0] for r in lines.select(PERIOD).distinct().collect())
-        if periods:
+        touched = lines.select("item_id", PERIOD).distinct().checkpoint(eager=True)
+        if not touched.isEmpty():
             overwrite_partitions(lines, self.lines_path, [PERIOD, "batch"])
-            self._refresh_means(periods)
-            affected = sorted({p + k for p in periods for k in [0, *LAG_OFFSETS]})
-            self._refresh_lags(affected)
+            # An interrupted batch is applied again under the same number and replaces what it wrote.
+            self._refresh_means(touched, len(done))
+            self._refresh_lags(touched, len(done))
         self.spark.createDataFrame([(batch_id,)], "batch string").write.mode("append").parquet(self.applied_path)
         return True
 
-    def _refresh_means(self, periods: Sequence[int]) -> None:
-        lines = self.spark.read.parquet(self.lines_path).where(F.col(PERIOD).isin(list(periods)))
+    def _latest(self, path: str, rows: DataFrame | None = None, version: int | None = None) -> DataFrame:
+        """The newest version of each (item, period), of all items or of those in ``rows``."""
+        stored = self.spark.read.parquet(path)
+        if version is not None:
+            stored = stored.where(F.col("version") <= version)
+        if rows is not None:
+            stored = stored.join(rows, ["item_id", PERIOD], "left_semi")
+        values = [c for c in stored.columns if c not in ("item_id", PERIOD, "version")]
+        return stored.groupBy("item_id", PERIOD).agg(F.max_by(F.struct(*values), "version").alias("row")).select("item_id", PERIOD, "row.*")
+
+    def _refresh_means(self, touched: DataFrame, version: int) -> None:
+        periods = [r[0] for r in touched.select(PERIOD).distinct().collect()]
+        lines = self.spark.read.parquet(self.lines_path).where(F.col(PERIOD).isin(periods)).join(touched, ["item_id", PERIOD], "left_semi")
         cells = lines.groupBy(PERIOD, "shop_id", "item_id").agg(
             F.coalesce(F.sum("item_cnt_day"), F.lit(0.0)).alias("item_cnt_month"),
             F.avg("item_price").alias("mean_month_price"))
-        means = (cells.groupBy("item_id", PERIOD)
-                 .agg(F.avg("item_cnt_month").alias("cnt"), F.avg("mean_month_price").alias("price"))
-                 .checkpoint(eager=True))
-        overwrite_partitions(means, self.means_path, [PERIOD])
-
-    def _refresh_lags(self, periods: Sequence[int]) -> None:
-        needed = sorted({p - k for p in periods for k in [0, *LAG_OFFSETS]})
-        means = self.spark.read.parquet(self.means_path).where(F.col(PERIOD).isin(needed))
+        means = cells.groupBy("item_id", PERIOD).agg(F.avg("item_cnt_month").alias("cnt"), F.avg("mean_month_price").alias("price"))
+        overwrite_partitions(means.withColumn("version", F.lit(version)), self.means_path, ["version"])
+
+    def _refresh_lags(self, touched: DataFrame, version: int) -> None:
+        def moved(rows: DataFrame, steps: Sequence[int]) -> DataFrame:
+            return rows.select("item_id", F.explode(F.array(*[F.col(PERIOD) + k for k in steps])).alias(PERIOD)).distinct()
+
+        affected = moved(touched, [0, *LAG_OFFSETS]).checkpoint(eager=True)
+        means = self._latest(self.means_path, moved(affected, [0, *[-k for k in LAG_OFFSETS]]), version)
         table = L.lagged_means(means, "item_id", {"item_cnt_lag": "cnt", "item_price_lag": "price"},
                                {"item_cnt_lag": COUNT_LAGS, "item_price_lag": PRICE_LAGS})
-        table = table.where(F.col(PERIOD).isin(list(periods)))
-        cols = {}
-        for stem, ks in (("item_cnt_lag", COUNT_LAGS), ("item_price_lag", PRICE_LAGS)):
-            for k in ks:
-                cols[f"{stem}_{k}_nan"] = F.col(f"{stem}_{k}").isNull().cast("int")
-        table = table.withColumns(cols).withColumns({
-            f"{stem}_{k}": F.coalesce(F.col(f"{stem}_{k}"), F.lit(0.0))
-            for stem, ks in (("item_cnt_lag", COUNT_LAGS), ("item_price_lag", PRICE_LAGS)) for k in ks})
-        overwrite_partitions(table.checkpoint(eager=True), self.lags_path, [PERIOD])
+        table = table.join(affected, ["item_id", PERIOD], "left_semi")
+        names = [f"item_cnt_lag_{k}" for k in COUNT_LAGS] + [f"item_price_lag_{k}" for k in PRICE_LAGS]
+        table = table.withColumns({f"{name}_nan": F.col(name).isNull().cast("int") for name in names}).withColumns(
+            {name: F.coalesce(name, F.lit(0.0)) for name in names})
+        overwrite_partitions(table.withColumn("version", F.lit(version)), self.lags_path, ["version"])
 
     def lags(self) -> DataFrame:
         cols = ["item_id", PERIOD]
@@ -130,4 +140,4 @@ class ItemLagStore:
             cols += [f"item_cnt_lag_{k}", f"item_cnt_lag_{k}_nan"]
         for k in PRICE_LAGS:
             cols += [f"item_price_lag_{k}", f"item_price_lag_{k}_nan"]
-        return self.spark.read.parquet(self.lags_path).select(*cols)
+        return self._latest(self.lags_path).select(*cols)
