@@ -140,9 +140,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, d
     prints = materialize(with_fingerprints(docs, shingle_words), "simhash")
     heads = materialize(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("head")), "heads")
     # Rows that share an id but not a text tie their fingerprints together.
-    versions = prints.where("doc_id is not null").join(heads, "fingerprint").where("doc_id <> head").groupBy("doc_id").agg(
-        F.min("head").alias("low"), F.max("head").alias("high")).where("low <> high")
-    links = fingerprint_links(heads, distance).unionByName(versions.select(F.col("low").alias("a"), F.col("high").alias("b")))
+    several = prints.where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low <> high").select("doc_id")
+    tied = prints.join(several, "doc_id").join(heads, "fingerprint").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    links = fingerprint_links(heads, distance).unionByName(tied)
     labels = connected_components(links).withColumnRenamed("node", "head")
     groups = heads.join(labels, "head", "left").select("fingerprint", F.coalesce("component", "head").alias("component_id"))
     return prints.join(groups, "fingerprint", "left").select(

@@ -80,6 +80,14 @@ def test_groups_of_documents(documents, with_odd_ids):
     assert simhash.near_duplicate_groups(documents.limit(0)).count() == 0
 
 
+def test_texts_under_one_id_count_as_one_document(spark):
+    rows = [(3, prose(1, 50)), (5, prose(2, 50)), (5, prose(1, 50)), (7, prose(2, 50)), (7, prose(4, 50)), (9, prose(5, 50))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(row.doc_id, row.component_id) for row in simhash.near_duplicate_groups(docs).collect()}
+    assert found == {(3, 3), (5, 3), (7, 3), (9, 9)}
+    assert sorted(row.doc_id for row in simhash.drop_near_duplicates(docs).collect()) == [3, 9]
+
+
 def test_minhash_estimates_shared_shingles():
     for seed, changed in enumerate((0, 5, 40, 200)):
         words = prose(seed, 400).split()
