@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from xxhash import xxh64_intdigest
 
 from demandcast.llm import corpus
 from demandcast.llm.tokenizers_folder import tokenizer_file
@@ -56,13 +57,21 @@ def _counter(model: bytes) -> PieceCounter:
     return PieceCounter(model)
 
 
-FREQUENCIES = "pre_token string, docs array<long>, times array<int>"
+FREQUENCIES = "part int, pre_tokens array<string>, sizes array<int>, docs array<long>, times array<int>"
 
 
-def _frequencies(model):
-    """For each pre-token, the documents that have it and how often; common ones already as counts of pieces.
+COLUMNS = [field.split()[0] for field in FREQUENCIES.split(", ")]
 
-    Rows without a pre-token carry such counts. Every document is in one of them.
+
+def _lists(flat: pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), flat)
+
+
+def _frequencies(model, parts: int):
+    """For each pre-token, the documents that have it and how often, dealt into ``parts`` by its hash.
+
+    Common pre-tokens come as counts of pieces, without a name. Every document
+    is in such a row.
     """
 
     def passed_on(counter, names, codes, docs, sizes, known):
@@ -78,15 +87,19 @@ def _frequencies(model):
         pieces = np.zeros(len(starts), np.int64)
         if common.any():
             pieces[common] = counter.count(names[common].tolist())
-        in_common = np.repeat(common, lengths)
+        rare = np.repeat(~common, lengths)
         sums = np.bincount(owner, np.repeat(pieces, lengths) * times, len(docs))
-        rare = ~in_common
-        ends = np.concatenate([[0], np.cumsum(lengths[~common])]).astype(np.int32)
+        names, lengths, docs_of, times = names[~common], lengths[~common], ids[owner[rare]], times[rare]
+        part = np.fromiter((xxh64_intdigest(x.encode("utf-8", "surrogatepass")) % parts for x in names), np.int32, len(names))
+        by_name, by_doc = np.argsort(part, kind="stable"), np.argsort(np.repeat(part, lengths), kind="stable")
+        n_names, n_docs = np.bincount(part, minlength=parts), np.bincount(part, lengths, parts).astype(np.int64)
         yield pa.RecordBatch.from_arrays([
-            pa.array(names[~common], pa.string()), pa.ListArray.from_arrays(ends, ids[owner[rare]]),
-            pa.ListArray.from_arrays(ends, times[rare].astype(np.int32))], ["pre_token", "docs", "times"])
+            pa.array(np.arange(parts, dtype=np.int32)), _lists(pa.array(names[by_name], pa.string()), n_names),
+            _lists(pa.array(lengths[by_name].astype(np.int32)), n_names), _lists(pa.array(docs_of[by_doc]), n_docs),
+            _lists(pa.array(times[by_doc].astype(np.int32)), n_docs)], COLUMNS)
         yield pa.RecordBatch.from_arrays([
-            pa.nulls(1, pa.string()), pa.array([ids]), pa.array([sums.astype(np.int32)])], ["pre_token", "docs", "times"])
+            pa.array([int(ids[0]) % parts], pa.int32()), pa.array([[None]], pa.list_(pa.string())), pa.array([[len(ids)]], pa.list_(pa.int32())),
+            pa.array([ids]), pa.array([sums.astype(np.int32)])], COLUMNS)
 
     def run(batches):
         counter = _counter(model.value)
@@ -112,25 +125,43 @@ def _frequencies(model):
     return run
 
 
-def _counts(model):
-    """All rows of a pre-token are in one task: count its pieces once, and sum them up for its documents."""
+def _counts(model, parts: int):
+    """All rows of a pre-token are in one task: count its pieces once, and sum them up for its documents.
+
+    The sums are dealt into ``parts`` by document.
+    """
 
     def run(batches):
         counter, known = _counter(model.value), {}
         for batch in batches:
-            names = batch["pre_token"].to_pylist()
+            names = batch["pre_tokens"].flatten().to_pylist()
             new = [x for x in dict.fromkeys(names) if x is not None and x not in known]
             known.update(zip(new, counter.count(new).tolist()))
             known[None] = 1
             pieces = np.fromiter(map(known.__getitem__, names), np.int64, len(names))
-            lengths = batch["docs"].value_lengths().to_numpy()
+            lengths = batch["sizes"].flatten().to_numpy()
             ids, owner = np.unique(batch["docs"].flatten().to_numpy(), return_inverse=True)
             sums = np.bincount(owner, batch["times"].flatten().to_numpy() * np.repeat(pieces, lengths), len(ids))
-            yield corpus.table_of(doc_id=ids, n_tokens=sums.astype(np.int64))
+            part = (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % parts
+            order, n = np.argsort(part, kind="stable"), np.bincount(part, minlength=parts)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.arange(parts, dtype=np.int32)), _lists(pa.array(ids[order]), n), _lists(pa.array(sums[order].astype(np.int64)), n)],
+                ["part", "docs", "counts"])
 
     return run
 
 
+def _sums(batches):
+    """All counts of a document are in one task: add them up."""
+    docs, counts = [], []
+    for batch in batches:
+        docs.append(batch["docs"].flatten().to_numpy())
+        counts.append(batch["counts"].flatten().to_numpy())
+    if docs:
+        ids, owner = np.unique(np.concatenate(docs), return_inverse=True)
+        yield corpus.table_of(doc_id=ids, n_tokens=np.bincount(owner, np.concatenate(counts), len(ids)).astype(np.int64))
+
+
 def token_counts(docs: DataFrame, model: str | None = None, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` of each document, for a `sentencepiece` model.
 
@@ -143,11 +174,10 @@ def token_counts(docs: DataFrame, model: str | None = None, max_tokens: int = MA
         raise ValueError("this model has pieces that reach over spaces, so its counts do not add up by pre-token")
     shared = spark.sparkContext.broadcast(definition)
     rows = corpus.id_and_text(docs)
-    found = rows.mapInArrow(_frequencies(shared), FREQUENCIES)
-    # Rows without a pre-token may be added up anywhere.
-    key = F.xxhash64(F.coalesce("pre_token", F.col("docs")[0].cast("string")))
-    counted = (found.repartition(corpus.shuffle_partitions(spark), key).mapInArrow(_counts(shared), "doc_id long, n_tokens long")
-               .groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens")))
+    parts = corpus.shuffle_partitions(spark)
+    counted = (rows.mapInArrow(_frequencies(shared, parts), FREQUENCIES).repartitionById(parts, F.col("part"))
+               .mapInArrow(_counts(shared, parts), "part int, docs array<long>, counts array<long>").repartitionById(parts, F.col("part"))
+               .mapInArrow(_sums, "doc_id long, n_tokens long"))
     sizes = rows.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("n_bytes"))
     return sizes.join(counted, "doc_id").select(
         corpus.real_id().alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > max_tokens).alias("over_limit"))
