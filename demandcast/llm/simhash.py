@@ -95,15 +95,17 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
 
     def compare(batches):
         for batch in batches:
-            a, b = [], []
-            for members in batch["members"].to_pylist():
-                heads = [x["head"] for x in members]
-                first = _linked(np.array([x["fingerprint"] for x in members], np.int64).view(np.uint64), distance)
-                for i, j in enumerate(first.tolist()):
-                    if i != j:
-                        a.append(heads[i])
-                        b.append(heads[j])
-            yield corpus.table_of(a=pa.array(a, pa.int64()), b=pa.array(b, pa.int64()))
+            # Columns, not rows: a batch may hold millions of members.
+            prints, heads = (x.to_numpy() for x in batch["members"].flatten().flatten())
+            ends = np.cumsum(batch["members"].value_lengths().to_numpy())
+            a, b = [heads[:0]], [heads[:0]]
+            for start, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
+                own = heads[start:end]
+                first = _linked(prints[start:end].view(np.uint64), distance)
+                linked = first != np.arange(len(own))
+                a.append(own[linked])
+                b.append(own[first[linked]])
+            yield corpus.table_of(a=np.concatenate(a), b=np.concatenate(b))
 
     direct = (shared.where(F.col("count") <= COMPARED_AT_ONCE).groupBy("nth", "key")
               .agg(F.collect_list(F.struct("fingerprint", "head")).alias("members")).select("members")
