@@ -74,7 +74,7 @@ def _verified(similarity: float):
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 found.append(common / (len(a) + len(b) - common) if len(a) + len(b) else 1.0)
             keep = np.array(found) >= similarity
-            yield corpus.table_of(doc_id=batch["doc_id"], other_id=batch["other_id"], similarity=np.array(found, float)).filter(pa.array(keep))
+            yield corpus.table_of(text_hash=batch["text_hash"], other_hash=batch["other_hash"], similarity=np.array(found, float)).filter(pa.array(keep))
 
     return run
 
@@ -82,29 +82,37 @@ def _verified(similarity: float):
 def similar_documents(queries: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs of a query text and a different document text (``doc_id``, ``other_id``) with their exact ``similarity``.
 
-    Texts with equal fingerprints are searched once, under their smallest id.
+    Equal texts are searched once, under their smallest id; ``doc_copies`` and
+    ``other_copies`` list the ids of all queries and of all documents with that text.
     Fingerprints are cut into bands; texts meet when one band agrees, which
     texts of the given similarity miss about once in 10**7, and meeting pairs are verified
     on their shingles. Meant for a stated set of queries against all documents.
     """
     def heads(frame: DataFrame, name: str) -> DataFrame:
-        first = F.min(F.struct("doc_id", "text")).alias("first")
-        return materialize(with_signatures(frame).groupBy("fingerprint").agg(first).select("fingerprint", "first.*"), name)
+        # Long texts that differ in a few words often share a fingerprint, so only the whole text tells which are equal.
+        marked = with_signatures(frame).withColumn("text_hash", F.unhex(F.sha2(F.col("text").cast("binary"), 256)))
+        first = F.min(F.struct("doc_id", "text", "fingerprint")).alias("first")
+        return materialize(marked.groupBy("text_hash").agg(first, F.sort_array(F.collect_list("doc_id")).alias("copies"))
+                           .select("text_hash", "first.*", "copies"), name)
 
     def bands(frame: DataFrame, name: str) -> DataFrame:
         width = 2 * BAND_ROWS
         cut = [F.struct(F.lit(i).alias("band"), F.substring("fingerprint", 1 + i * width, width).alias("marks"))
                for i in range(PERMUTATIONS // BAND_ROWS)]
-        return frame.select(F.col("doc_id").alias(name), F.col("fingerprint").alias(f"{name}_print"), F.explode(F.array(*cut)).alias("cut")).select(
-            name, f"{name}_print", "cut.*")
+        return frame.select(F.col("text_hash").alias(name), F.explode(F.array(*cut)).alias("cut")).select(name, "cut.*")
+
+    def named(frame: DataFrame, key: str, name: str) -> DataFrame:
+        return frame.select(F.col("text_hash").alias(key), corpus.real_id().alias(f"{name}_id"),
+                            F.transform("copies", lambda x: F.nullif(x, F.lit(corpus.NULL_ID))).alias(f"{name}_copies"))
 
     asked, known = heads(queries, "minhash-queries"), heads(docs, "minhash-documents")
-    met = (bands(asked, "doc_id").join(bands(known, "other_id"), ["band", "marks"]).where("doc_id_print <> other_id_print")
-           .select("doc_id", "other_id").distinct())
-    texts = met.join(asked.select("doc_id", "text"), "doc_id").join(
-        known.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text")), "other_id")
-    return texts.mapInArrow(_verified(similarity), "doc_id long, other_id long, similarity double").select(
-        corpus.real_id().alias("doc_id"), corpus.real_id("other_id").alias("other_id"), "similarity")
+    met = (bands(asked, "text_hash").join(bands(known, "other_hash"), ["band", "marks"]).where("text_hash <> other_hash")
+           .select("text_hash", "other_hash").distinct())
+    texts = met.join(asked.select("text_hash", "text"), "text_hash").join(
+        known.select(F.col("text_hash").alias("other_hash"), F.col("text").alias("other_text")), "other_hash")
+    pairs = texts.mapInArrow(_verified(similarity), "text_hash binary, other_hash binary, similarity double")
+    return (pairs.join(named(asked, "text_hash", "doc"), "text_hash").join(named(known, "other_hash", "other"), "other_hash")
+            .select("doc_id", "other_id", "similarity", "doc_copies", "other_copies"))
 
 
 def _with_neighbours(batches):

@@ -123,3 +123,14 @@ def test_search_finds_all_similar_texts(spark):
     expected = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets if a % 50 == 0 for b in sets if a != b}
     found = {(row.doc_id, row.other_id): row.similarity for row in minhash.similar_documents(docs.where("doc_id % 50 = 0"), docs).collect()}
     assert found == pytest.approx({pair: value for pair, value in expected.items() if value >= 0.8}) and len(found) > 6
+
+
+def test_search_tells_long_texts_apart_that_share_a_fingerprint(spark):
+    words = prose(0, 5000).split()
+    marks = minhash.signature(minhash.shingles(" ".join(words)))
+    changed = (" ".join([*words[:i], "other", *words[i + 1:]]) for i in range(100, 5000, 100))
+    near = next(text for text in changed if (minhash.signature(minhash.shingles(text)) == marks).all())
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, near), (3, near), (None, near), (4, prose(1, 5000))], "doc_id long, text string")
+    rows = minhash.similar_documents(docs.where("doc_id in (1, 4)"), docs.where("doc_id > 1 or doc_id is null")).collect()
+    assert [(row.doc_id, row.other_id, row.doc_copies, row.other_copies) for row in rows] == [(1, None, [1], [None, 2, 3])]
+    assert 0.99 < rows[0].similarity < 1
