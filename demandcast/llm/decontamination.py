@@ -111,22 +111,49 @@ def _replaced(batch: pa.RecordBatch, name: str, values: list) -> pa.RecordBatch:
     return batch.set_column(at, batch.schema.field(at), pa.array(values, batch.schema.field(at).type))
 
 
+def _joined(spans: list[list[int]]) -> list[list[int]]:
+    """The spans in order; those that overlap or touch become one."""
+    joined: list[list[int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end])
+    return joined
+
+
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_coverage: float = MAX_COVERAGE) -> DataFrame:
     """Cut repeated passages of benchmark items out of ``text`` and drop documents that mostly consist of them.
 
     All columns stay; ``n_chars``, where there is one, follows the new text.
     Documents without such a passage stay exactly as they are, null texts too.
+    Every pass searches the original text; the last one judges and cuts what all have found.
     """
     sc = docs.sparkSession.sparkContext
+    schema = docs.schema
+    # Longer than any other column's name, so that it is none of them.
+    earlier = "spans".ljust(1 + max(map(len, schema.names)), "_")
+
+    def search(shared):
+        def run(batches):
+            items = _items(shared.value, window)
+            for batch in batches:
+                found = [before + items.search(words_of(text))[0] for before, text in zip(batch[earlier].to_pylist(), batch["text"].to_pylist())]
+                yield _replaced(batch, earlier, found)
+
+        return run
 
     def clean(shared):
         def run(batches):
             items = _items(shared.value, window)
             for batch in batches:
+                before = repeat([])
+                if earlier in batch.schema.names:
+                    before, batch = batch[earlier].to_pylist(), batch.select(schema.names)
                 texts, keep, cut = batch["text"].to_pylist(), [], []
-                for i, text in enumerate(texts):
+                for i, (text, spans) in enumerate(zip(texts, before)):
                     words = words_of(text)
-                    spans, _ = items.search(words)
+                    spans = _joined(spans + items.search(words)[0])
                     keep.append(sum(b - a for a, b in spans) <= max_coverage * len(words))
                     if spans and keep[-1]:
                         places = [m.span() for m in WORD.finditer(text)]
@@ -145,9 +172,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
 
         return run
 
-    for items in _passes(benchmark):
-        docs = docs.mapInArrow(clean(sc.broadcast(items)), docs.schema)
-    return docs
+    *others, last = [sc.broadcast(items) for items in _passes(benchmark)]
+    if others:
+        docs = docs.withColumn(earlier, F.array().cast("array<array<int>>"))
+    for items in others:
+        docs = docs.mapInArrow(search(items), docs.schema)
+    return docs.mapInArrow(clean(last), schema)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,24 @@ def test_passages_of_benchmark_items(spark, documents, benchmark_items, monkeypa
         assert (row.n_words, {i for a, b in row.spans for i in range(a, b)}, sorted(row["items"])) == (len(words), hit, which)
 
 
-def test_decontamination_cuts_passages_and_keeps_clean_documents(spark, documents):
+@pytest.mark.parametrize("words_a_pass", [10**6, 20])
+def test_decontamination_does_not_depend_on_passes(spark, monkeypatch, words_a_pass):
+    monkeypatch.setattr(decontamination, "WORDS_A_PASS", words_a_pass)
+    first, second, own = ([f"{name}{i}" for i in range(40)] for name in ("first", "second", "own"))
+    items = {"a": first[:30], "b": second[:15], "c": second[8:20], "d": second[20:32]}
+    docs = {1: own[:20] + first[:15] + own[20:] + second[:15], 2: own[:10] + first[:15] + own[10:20] + second[:15], 3: own[:20] + second[:32] + own[20:]}
+    found = decontamination.decontaminate(
+        spark.createDataFrame([(i, " ".join(words), 0) for i, words in docs.items()], "doc_id long, text string, n_chars long"),
+        spark.createDataFrame([(item, " ".join(words)) for item, words in items.items()], "item_id string, text string"))
+    # Document 2 has 30 % of its words in each of two items; passages in document 3 overlap and touch.
+    assert {row.doc_id: row.text.split() for row in found.collect()} == {1: own, 3: own}
+    assert {row.n_chars - len(row.text) for row in found.collect()} == {0}
+    assert found.columns == ["doc_id", "text", "n_chars"]
+
+
+@pytest.mark.parametrize("words_a_pass", [10**6, 20])
+def test_decontamination_cuts_passages_and_keeps_clean_documents(spark, documents, monkeypatch, words_a_pass):
+    monkeypatch.setattr(decontamination, "WORDS_A_PASS", words_a_pass)
     passage = prose(900, 20)
     item = spark.createDataFrame([("a", passage)], "item_id string, text string")
     docs = spark.createDataFrame([(1, f"Before it. {passage} After it " + prose(901, 40), 7), (2, passage + " more", 7), (3, None, 7), (4, "Clean  text", 7)],
