@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ from demandcast.operators.outliers import keep_within
 from demandcast.operators.positions import with_positions
 from demandcast.plans.cleaning import features_mapping, run_cleaning
 from demandcast.plans.features import features_from_clean, run_feature_build
-from demandcast.plans.validation import LABEL, N_SPLITS, SLIDING_TRAIN_SIZE, ModelPanel, model_panel
+from demandcast.plans.validation import ENCODINGS, LABEL, N_SPLITS, SLIDING_TRAIN_SIZE, ModelPanel, model_panel
 from demandcast.sources.tables import load_tables
 from demandcast.streaming.upsert import overwrite_partitions
 
@@ -80,11 +80,19 @@ def linear_backtest(mp: ModelPanel, folds: Sequence[Fold], solver: Callable) ->
     """
     d = len(mp.features)
     bounds = _boundaries(folds, mp.n)
-    segments = LIN.segment_moments(mp.rows, mp.features, LABEL, bounds)
-    fits = {f.fold: solver(LIN.range_moments(segments, bounds, f.train_start, f.train_end, d))
+    segments = LIN.segment_moments(mp.rows, mp.features, LABEL, bounds, level="level" if mp.n_levels else None,
+                                   n_levels=mp.n_levels)
+    fits = {f.fold: solver(LIN.range_moments(segments, bounds, f.train_start, f.train_end, d + mp.n_levels))
             for f in folds}
     tests = assign_roles(mp.rows, folds).where(F.col("role") == "test")
-    return LIN.predict_per_fold(tests, mp.features, fits).select("fold", "pos", LABEL, "prediction")
+    predicted = LIN.predict_per_fold(tests, mp.features, fits)
+    if mp.n_levels:
+        effects = mp.rows.sparkSession.createDataFrame(
+            [(fold, i, float(c)) for fold, (_, coef) in fits.items() for i, c in enumerate(coef[d:], 1)],
+            "fold int, level int, effect double")
+        predicted = (predicted.join(F.broadcast(effects), ["fold", "level"], "left")
+                     .withColumn("prediction", F.col("prediction") + F.coalesce("effect", F.lit(0.0))))
+    return predicted.select("fold", "pos", LABEL, "prediction")
 
 
 def ols(m):
@@ -152,7 +160,7 @@ def read_metric_log(spark: SparkSession, path: str) -> DataFrame:
 
 def _knn_inputs(mp: ModelPanel, folds: Sequence[Fold]):
     tagged = assign_roles(mp.rows, folds)
-    feats = [F.col(c).cast("double").alias(c) for c in mp.features]
+    feats = [F.col(c).cast("double").alias(c) for c in [*mp.features, *(["level"] if mp.n_levels else [])]]
     queries = tagged.where(F.col("role") == "test").select(
         F.col("fold").cast("long").alias("grp"), F.col("pos").alias("qpos"), *feats)
     refs = tagged.where(F.col("role") == "train").select(
@@ -167,7 +175,7 @@ def knn_backtest(mp: ModelPanel, folds: Sequence[Fold], ks: Sequence[int], weigh
                  ps: Sequence[int]) -> DataFrame:
     """Predictions ``fold, p, n_neighbors, weights, pos, item_cnt_month, prediction``."""
     queries, refs, labels = _knn_inputs(mp, folds)
-    nn = K.nearest_neighbours(queries, refs, mp.features, max(ks), ps)
+    nn = K.nearest_neighbours(queries, refs, mp.features, max(ks), ps, level="level" if mp.n_levels else None)
     preds = K.knn_predictions(nn, ks, weights)
     return (preds.join(labels, ["grp", "qpos"])
             .select(F.col("grp").cast("int").alias("fold"), "p", "n_neighbors", "weights",
@@ -229,8 +237,12 @@ def boosting(num_trees: int, rate: float, max_depth: int, min_split: int, seed:
 
 def estimator_backtest(mp: ModelPanel, folds: Sequence[Fold], make_estimator: Callable) -> DataFrame:
     """Fit an MLlib estimator per fold (several folds at once) and predict each test block."""
-    assembler = VectorAssembler(inputCols=mp.features, outputCol="features", handleInvalid="keep")
-    rows = assembler.transform(mp.rows.na.fill(0, subset=mp.features)).select("pos", LABEL, "features")
+    inputs, filled = list(mp.features), mp.rows.na.fill(0, subset=mp.features)
+    if mp.n_levels:
+        inputs.append("one_hot")
+        filled = VectorSizeHint(inputCol="one_hot", size=mp.n_levels).transform(filled)
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
+    rows = assembler.transform(filled).select("pos", LABEL, "features")
     rows = rows.cache()
 
     def one(f: Fold) -> DataFrame:
@@ -332,14 +344,17 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- encodings ---------------------------------------------------------------
 
 def compare_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean fold errors of the linear models under each feature encoding."""
+    """Mean fold errors of all five models under each feature encoding."""
     frames = []
-    for encoding in ("raw", "target_cyclical"):
+    for encoding in ENCODINGS:
         mp = model_panel(spark, data_dir, encoding)
         folds = fold_bounds(mp.n, N_SPLITS, "sliding", SLIDING_TRAIN_SIZE)
-        for name, solver in (("linear", ols),
-                             ("elastic_net", elastic_net_solver(ELASTIC_NET_ALPHA, ELASTIC_NET_L1_RATIO))):
-            m = fold_metrics(linear_backtest(mp, folds, solver))
+        for name in MODEL_NAMES:
+            if name == "elastic_net":
+                predictions = linear_backtest(mp, folds, elastic_net_solver(ELASTIC_NET_ALPHA, ELASTIC_NET_L1_RATIO))
+            else:
+                predictions = backtest_default_model(mp, folds, name)
+            m = fold_metrics(predictions)
             frames.append(m.groupBy("metric").agg(F.avg("value").alias("mean_value"),
                                                   F.count(F.lit(1)).alias("n_folds"))
                           .select(F.lit(encoding).alias("encoding"), F.lit(name).alias("model"),

@@ -2,19 +2,23 @@
 
 The clean panel of the basic profile is ordered by (period, shop, item) and
 numbered 0..n-1 once; the numbered table is checkpointed and shared by all
-folds. Two feature encodings exist:
+folds. These feature encodings exist:
 
 * ``raw``: the panel's own numeric columns (period, shop, item, category
   with NULL as 0, month);
 * ``target_cyclical``: previous-period mean units of shop, item and category
   with their missing flags (fitted on the panel itself), plus the month as
-  sine and cosine.
+  sine and cosine;
+* ``target``: the same means of shop and category only; item and month stay numbers;
+* ``shop_onehot`` and ``category_onehot``: as ``target_cyclical``, with the
+  shop or the category as a one-hot vector instead of its mean.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +33,14 @@ ORDER = ["date_block_num", "shop_id", "item_id"]
 RAW_FEATURES = ["date_block_num", "shop_id", "item_id", "item_category_id", "month"]
 TE_FEATURES = ["shop_id_TE", "item_id_TE", "item_category_id_TE", "shop_id_TE_NAN", "item_id_TE_NAN",
                "item_category_id_TE_NAN", "month_sin", "month_cos"]
-ENCODINGS = {"raw": RAW_FEATURES, "target_cyclical": TE_FEATURES}
+# Encodings with a one-hot vector, and the column it is made of.
+ONE_HOT = {"shop_onehot": "shop_id", "category_onehot": "item_category_id"}
+ENCODINGS = {
+    "raw": RAW_FEATURES,
+    "target": ["shop_id_TE", "item_category_id_TE", "shop_id_TE_NAN", "item_category_id_TE_NAN", "item_id", "month"],
+    "target_cyclical": TE_FEATURES,
+    **{name: [c for c in TE_FEATURES if not c.startswith(f"{key}_TE")] for name, key in ONE_HOT.items()},
+}
 # Backtest defaults: number of ordered splits and sliding window size.
 N_SPLITS = 33
 SLIDING_TRAIN_SIZE = 2
@@ -37,23 +48,32 @@ SLIDING_TRAIN_SIZE = 2
 
 @dataclass
 class ModelPanel:
-    """Positioned panel with label and feature columns, and its row count."""
+    """Positioned panel with label and feature columns, and its row count.
+
+    With ``n_levels``, rows also have a vector ``one_hot`` of that length and
+    ``level``, the place of its 1 (from 1 on; 0 if it has none).
+    """
 
     rows: DataFrame
     n: int
     features: list[str]
     clean_folder: str
+    n_levels: int = 0
 
 
 def encode(panel: DataFrame, encoding: str) -> DataFrame:
     """Add the feature columns of ``encoding`` to a clean panel."""
     if encoding == "raw":
         return panel.withColumn("item_category_id", F.coalesce("item_category_id", F.lit(0)))
-    if encoding == "target_cyclical":
-        out = E.encode_dataset(panel, [lambda d, k=k: E.target_encode(d, k)
-                                       for k in ("shop_id", "item_id", "item_category_id")])
-        return E.cyclical_encode(out, "month")
-    raise ValueError(f"unknown encoding {encoding!r}")
+    if encoding not in ENCODINGS:
+        raise ValueError(f"unknown encoding {encoding!r}")
+    features = ENCODINGS[encoding]
+    out = E.encode_dataset(panel, [lambda d, k=k: E.target_encode(d, k)
+                                   for k in ("shop_id", "item_id", "item_category_id") if f"{k}_TE" in features])
+    if encoding in ONE_HOT:
+        out = E.one_hot_encode(out, ONE_HOT[encoding], "one_hot")
+        out = out.withColumn("level", F.array_position(vector_to_array("one_hot"), F.lit(1.0)).cast("int"))
+    return out if "month" in features else E.cyclical_encode(out, "month")
 
 
 def model_panel(spark: SparkSession, data_dir: str, encoding: str = "raw") -> ModelPanel:
@@ -61,10 +81,12 @@ def model_panel(spark: SparkSession, data_dir: str, encoding: str = "raw") -> Mo
     t = load_tables(spark, data_dir)
     clean = run_cleaning(spark, t)
     features = ENCODINGS[encoding]
-    encoded = encode(clean.panel, encoding).select(*ORDER, LABEL, *[c for c in features if c not in ORDER])
+    one_hot = ["one_hot", "level"] if encoding in ONE_HOT else []
+    encoded = encode(clean.panel, encoding).select(*ORDER, LABEL, *[c for c in features if c not in ORDER], *one_hot)
     rows = with_positions(encoded, ORDER)
     n = rows.count()
-    return ModelPanel(rows, n, features, clean.folder)
+    n_levels = rows.agg(F.max("level")).first()[0] or 0 if one_hot else 0
+    return ModelPanel(rows, n, features, clean.folder, n_levels)
 
 
 def positioned_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from demandcast.config import new_run_folder
@@ -135,3 +136,29 @@ def test_name_fixes_change_city_and_type(spark):
     fixes = spark.createDataFrame([(1, "  Aston  Shop 2")], "shop_id long, shop_name string")
     found = {row.shop_id: (row.shop_city, row.shop_type, row.shop_city_encoded, row.shop_type_encoded) for row in shop_attributes(shops, fixes).collect()}
     assert found == {0: ("Aston", "Mall", 0, 0), 1: ("Aston", "Shop", 0, 1)}
+
+
+def test_one_hot_levels_count_as_columns(spark, sf0001):
+    panel = model_panel(spark, sf0001, "shop_onehot")
+    folds = fold_bounds(panel.n, 3, "sliding", 2)[-1:]
+    names = [f"shop_{i}" for i in range(1, panel.n_levels + 1)]
+    columns = panel.rows.select("*", *[(F.dense_rank().over(Window.orderBy("shop_id")) == i + 1).cast("int").alias(name) for i, name in enumerate(names, 1)])
+    plain = ModelPanel(columns.drop("one_hot", "level").localCheckpoint(), panel.n, panel.features + names, panel.clean_folder)
+    assert panel.n_levels == panel.rows.select("shop_id").distinct().count() - 1 > 1
+    for name in ("linear", "knn"):
+        found, expected = ({row.pos: row.prediction for row in models.backtest_default_model(x, folds, name).collect()} for x in (panel, plain))
+        assert found == pytest.approx(expected, abs=1e-6) and found
+
+
+def test_encodings_are_compared_under_every_model(spark, sf0001, monkeypatch):
+    assert set(models.ENCODINGS) == {"raw", "target", "target_cyclical", "shop_onehot", "category_onehot"}
+    # One encoding, two folds and few trees keep this short.
+    boosting, forest = models.boosting, models.forest
+    monkeypatch.setattr(models, "ENCODINGS", ["category_onehot"])
+    monkeypatch.setattr(models, "N_SPLITS", 2)
+    monkeypatch.setattr(models, "boosting", lambda trees, *rest: boosting(2, *rest))
+    monkeypatch.setattr(models, "forest", lambda trees, depth, *rest: forest(2, 4, *rest))
+    rows = models.compare_encodings(spark, sf0001).collect()
+    assert sorted((row.encoding, row.model, row.metric) for row in rows) == sorted(
+        ("category_onehot", model, metric) for model in models.MODEL_NAMES for metric in ("MSE", "RMSE", "MAE"))
+    assert all(row.mean_value >= 0 and row.n_folds == 2 for row in rows)
