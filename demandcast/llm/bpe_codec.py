@@ -49,13 +49,12 @@ class Codec:
             raise ValueError("added tokens that take in what stands around them are not supported")
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         letters = byte_letters()
-        self.tokens = {}
-        for token, number in spec["model"]["vocab"].items():
-            self.tokens[number] = bytes(letters[x] for x in token)
+        tokens = {number: bytes(letters[x] for x in token) for token, number in spec["model"]["vocab"].items()}
         self.inside = np.zeros((256, 256), bool)
-        for token in self.tokens.values():
+        for token in tokens.values():
             self.inside[list(token[:-1]), list(token[1:])] = True
-        self.tokens.update((x["id"], x["content"].encode()) for x in spec["added_tokens"])
+        tokens.update((x["id"], x["content"].encode()) for x in spec["added_tokens"])
+        self.tokens = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.joined = self._never_cut()
         self.known: dict[bytes, bytes] = {}
 
@@ -96,9 +95,10 @@ class Codec:
         except KeyError:
             if len(self.known) > CACHE_ENTRIES:
                 self.known = {}
-            new = list({x for x in fragments if x not in self.known})
-            found = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-            self.known.update((x, np.array(encoded.ids, ID).tobytes()) for x, encoded in zip(new, found))
+            for fragment in fragments:
+                if fragment not in self.known:
+                    found = self.tokenizer.encode(fragment.decode(), add_special_tokens=False)
+                    self.known[fragment] = np.array(found.ids, ID).tobytes()
             return b"".join(map(self.known.__getitem__, fragments))
 
     def encode(self, text: str) -> bytes:
@@ -111,8 +111,9 @@ class Codec:
 
     def decode(self, ids: bytes) -> str:
         """The text of such ids; bytes that are no valid text become replacement characters, unknown ids nothing."""
-        tokens = self.tokens
-        return b"".join([tokens.get(x, b"") for x in np.frombuffer(ids, ID).tolist()]).decode("utf-8", "replace")
+        numbers = np.frombuffer(ids, ID)
+        known = numbers[numbers < len(self.tokens)].tolist()
+        return b"".join(map(self.tokens.__getitem__, known)).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
