@@ -1,24 +1,20 @@
-"""Model jobs: fits, backtests, comparisons, searches, explanations and the forecast.
+"""Model jobs: fits, backtests, explanations and the forecast.
 
 Linear models are fitted from one pass of per-segment sufficient
 statistics (``operators.linear``), k-NN is exact and blocked
-(``operators.knn``), and trees are MLlib estimators fitted per fold,
-several folds at a time.
+(``operators.knn``), and the trees of all folds grow together
+(``operators.trees``). The final forecast uses an MLlib forest.
 """
 
 from __future__ import annotations
 
-import json
-import math
-import random
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler, VectorSizeHint
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.config import materialize, new_run_folder
@@ -27,23 +23,20 @@ from demandcast.operators import knn as K
 from demandcast.operators import linear as LIN
 from demandcast.operators.cleaning import FEATURES, monthly_totals, price_filter
 from demandcast.operators.features import feature_columns
-from demandcast.operators.folds import Fold, assign_roles, fold_bounds, holdout_bounds
+from demandcast.operators.folds import Fold, assign_roles, fold_bounds, holdout_bounds, tested_rows
 from demandcast.operators.matching import apply_rekey
+from demandcast.operators.metric_log import append_metric_log
 from demandcast.operators.outliers import keep_within
 from demandcast.operators.positions import with_positions
+from demandcast.operators.tree_growth import TreeModel
+from demandcast.operators.trees import tree_backtest
 from demandcast.plans.cleaning import features_mapping, run_cleaning
 from demandcast.plans.features import features_from_clean, run_feature_build
-from demandcast.plans.validation import ENCODINGS, LABEL, N_SPLITS, SLIDING_TRAIN_SIZE, ModelPanel, model_panel
+from demandcast.plans.validation import LABEL, N_SPLITS, SLIDING_TRAIN_SIZE, ModelPanel, model_panel
 from demandcast.sources.tables import load_tables
-from demandcast.streaming.upsert import overwrite_partitions
 
 # Chosen elastic net: overall strength and share of the L1 penalty.
 ELASTIC_NET_ALPHA, ELASTIC_NET_L1_RATIO = 0.004, 0.3
-# Parallel fits of small per-fold models.
-FIT_THREADS = 8
-# Rows per partition of a fold's training data: small folds train in few
-# tasks (little scheduling overhead), large folds still spread out.
-ROWS_PER_FIT_PARTITION = 200_000
 SEED = 42
 
 
@@ -73,26 +66,19 @@ def _boundaries(folds: Sequence[Fold], n: int) -> list[int]:
     return sorted(b)
 
 
-def linear_backtest(mp: ModelPanel, folds: Sequence[Fold], solver: Callable) -> DataFrame:
-    """Fit ``solver`` on every fold's training rows and predict its test rows.
+def linear_backtest(mp: ModelPanel, folds: Sequence[Fold], solvers: Sequence[Callable]) -> DataFrame:
+    """Fit every solver on every fold's training rows and predict its test rows, from one pass over the training rows.
 
-    Returns ``fold, pos, item_cnt_month, prediction`` for all test rows.
+    Returns ``model, fold, pos, item_cnt_month, prediction``; ``model`` is the place in ``solvers``.
     """
-    d = len(mp.features)
+    d, level = len(mp.features), "level" if mp.n_levels else None
     bounds = _boundaries(folds, mp.n)
-    segments = LIN.segment_moments(mp.rows, mp.features, LABEL, bounds, level="level" if mp.n_levels else None,
-                                   n_levels=mp.n_levels)
-    fits = {f.fold: solver(LIN.range_moments(segments, bounds, f.train_start, f.train_end, d + mp.n_levels))
-            for f in folds}
-    tests = assign_roles(mp.rows, folds).where(F.col("role") == "test")
-    predicted = LIN.predict_per_fold(tests, mp.features, fits)
-    if mp.n_levels:
-        effects = mp.rows.sparkSession.createDataFrame(
-            [(fold, i, float(c)) for fold, (_, coef) in fits.items() for i, c in enumerate(coef[d:], 1)],
-            "fold int, level int, effect double")
-        predicted = (predicted.join(F.broadcast(effects), ["fold", "level"], "left")
-                     .withColumn("prediction", F.col("prediction") + F.coalesce("effect", F.lit(0.0))))
-    return predicted.select("fold", "pos", LABEL, "prediction")
+    segments = LIN.segment_moments(mp.rows, mp.features, LABEL, bounds, level=level, n_levels=mp.n_levels)
+    fits = {}
+    for f in folds:
+        moments = LIN.range_moments(segments, bounds, f.train_start, f.train_end, d + mp.n_levels)
+        fits |= {(f.fold, i): solver(moments) for i, solver in enumerate(solvers)}
+    return LIN.predict(tested_rows(mp.rows, folds), mp.features, fits, level).select("model", "fold", "pos", LABEL, "prediction")
 
 
 def ols(m):
@@ -134,28 +120,12 @@ def clean_and_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     mp = model_panel(spark, data_dir, "raw")
     folds = fold_bounds(mp.n, N_SPLITS, "expanding")
-    metrics = with_mean_fold(fold_metrics(linear_backtest(mp, folds, ols)))
+    metrics = with_mean_fold(fold_metrics(linear_backtest(mp, folds, [ols])))
     log = f"{mp.clean_folder}/metric_log"
     append_metric_log(metrics.where(F.col("fold") > 0).withColumn("model", F.lit("linear")), log)
     return metrics
 
 
-# -- metric log ------------------------------------------------------------
-
-def append_metric_log(metrics: DataFrame, path: str) -> None:
-    """Write ``(model, fold, metric, value)`` rows, replacing only the models present.
-
-    The log is partitioned by model and written with dynamic partition
-    overwrite, so rerunning one model leaves the others untouched.
-    """
-    overwrite_partitions(metrics.select("model", F.col("fold").cast("int"), "metric", "value"), path, ["model"])
-
-
-def read_metric_log(spark: SparkSession, path: str) -> DataFrame:
-    """The metric log as ``model, fold, metric, value``."""
-    return spark.read.parquet(path).select("model", "fold", "metric", "value")
-
-
 # -- k-NN --------------------------------------------------------------------
 
 def _knn_inputs(mp: ModelPanel, folds: Sequence[Fold]):
@@ -228,194 +198,26 @@ def forest(num_trees: int, max_depth: int, subset: str, min_split: int, seed: in
                                  featuresCol="features", labelCol=LABEL)
 
 
-def boosting(num_trees: int, rate: float, max_depth: int, min_split: int, seed: int = SEED):
-    """MLlib gradient-boosted trees on squared error."""
-    return GBTRegressor(maxIter=num_trees, stepSize=rate, maxDepth=max_depth, lossType="squared",
-                        minInstancesPerNode=smallest_leaf(min_split), seed=seed,
-                        featuresCol="features", labelCol=LABEL)
-
-
-def estimator_backtest(mp: ModelPanel, folds: Sequence[Fold], make_estimator: Callable) -> DataFrame:
-    """Fit an MLlib estimator per fold (several folds at once) and predict each test block."""
-    inputs, filled = list(mp.features), mp.rows.na.fill(0, subset=mp.features)
-    if mp.n_levels:
-        inputs.append("one_hot")
-        filled = VectorSizeHint(inputCol="one_hot", size=mp.n_levels).transform(filled)
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-    rows = assembler.transform(filled).select("pos", LABEL, "features")
-    rows = rows.cache()
-
-    def one(f: Fold) -> DataFrame:
-        parts = max(1, math.ceil((f.train_end - f.train_start) / ROWS_PER_FIT_PARTITION))
-        train = rows.where((F.col("pos") >= f.train_start) & (F.col("pos") < f.train_end)).coalesce(parts)
-        test = rows.where((F.col("pos") >= f.test_start) & (F.col("pos") < f.test_end))
-        model = make_estimator().fit(train)
-        out = model.transform(test).select(F.lit(f.fold).alias("fold"), "pos", LABEL, "prediction")
-        return _materialize(out)
-
-    with ThreadPoolExecutor(max_workers=min(FIT_THREADS, len(folds))) as pool:
-        parts = list(pool.map(one, folds))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
-def _last_fold_metrics(spark: SparkSession, data_dir: str, make_estimator: Callable) -> DataFrame:
+def _last_fold_metrics(spark: SparkSession, data_dir: str, model: TreeModel) -> DataFrame:
     mp = model_panel(spark, data_dir, "target_cyclical")
     last = fold_bounds(mp.n, N_SPLITS, "sliding", SLIDING_TRAIN_SIZE)[-1:]
-    return fold_metrics(estimator_backtest(mp, last, make_estimator)).select("metric", "value")
+    return fold_metrics(tree_predictions(mp, last, [model])).select("metric", "value")
+
+
+def tree_predictions(mp: ModelPanel, folds: Sequence[Fold], models: Sequence[TreeModel]) -> DataFrame:
+    """Fit every tree model on every fold: ``model, fold, pos, item_cnt_month, prediction``."""
+    found = tree_backtest(assign_roles(mp.rows, folds), mp.features, LABEL, models, "level" if mp.n_levels else None)
+    return found.withColumnRenamed("label", LABEL)
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the tuned forest (120 trees, depth 10, log2 features) on the last sliding fold."""
-    return _last_fold_metrics(spark, data_dir, lambda: forest(120, 10, "log2", 40))
+    return _last_fold_metrics(spark, data_dir, TreeModel(120, 10, 40, "log2"))
 
 
 def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the tuned boosted trees (120 trees, rate 0.14, depth 4) on the last sliding fold."""
-    return _last_fold_metrics(spark, data_dir, lambda: boosting(120, 0.14, 4, 37))
-
-
-# -- model comparison ---------------------------------------------------------
-
-# Deepest tree MLlib grows; used where a model has no depth limit.
-MAX_TREE_DEPTH = 30
-MODEL_NAMES = ["linear", "elastic_net", "knn", "boosting", "forest"]
-
-
-def backtest_default_model(mp: ModelPanel, folds: Sequence[Fold], name: str) -> DataFrame:
-    """Per-fold test predictions ``fold, pos, item_cnt_month, prediction`` of a default model."""
-    if name == "linear":
-        return linear_backtest(mp, folds, ols)
-    if name == "elastic_net":
-        return linear_backtest(mp, folds, elastic_net_solver(1.0, 0.5))
-    if name == "knn":
-        return knn_backtest(mp, folds, [5], ["uniform"], [2]).select("fold", "pos", LABEL, "prediction")
-    if name == "boosting":
-        return estimator_backtest(mp, folds, lambda: boosting(100, 0.1, 3, 2))
-    if name == "forest":
-        return estimator_backtest(mp, folds, lambda: forest(100, MAX_TREE_DEPTH, "all", 2))
-    raise ValueError(name)
-
-
-def _comparison_setup(spark: SparkSession, data_dir: str):
-    mp = model_panel(spark, data_dir, "raw")
-    folds = fold_bounds(mp.n, N_SPLITS, "sliding", 1)
-    return mp, folds, f"{mp.clean_folder}/metric_log"
-
-
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-fold MSE, RMSE and MAE of five default regressors on 33 sliding folds."""
-    mp, folds, log = _comparison_setup(spark, data_dir)
-    for name in MODEL_NAMES:
-        metrics = fold_metrics(backtest_default_model(mp, folds, name)).withColumn("model", F.lit(name))
-        append_metric_log(metrics, log)
-    return read_metric_log(spark, log).select(F.col("fold").cast("int"), "model", "metric", "value")
-
-
-def metric_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest the five models one at a time, rerun one, and read the merged log back."""
-    mp, folds, log = _comparison_setup(spark, data_dir)
-    for name in MODEL_NAMES + ["linear"]:
-        metrics = fold_metrics(backtest_default_model(mp, folds, name)).withColumn("model", F.lit(name))
-        append_metric_log(metrics, log)
-    return read_metric_log(spark, log)
-
-
-def leaderboard(log: DataFrame) -> DataFrame:
-    """Mean value per (model, metric) and its rank within the metric (ascending, ties by name)."""
-    means = log.groupBy("model", "metric").agg(F.avg("value").alias("mean_value"),
-                                               F.count(F.lit(1)).alias("n_folds"))
-    w = Window.partitionBy("metric").orderBy("mean_value", "model")
-    return means.withColumn("rank", F.row_number().over(w).cast("int")).select(
-        "model", "metric", "mean_value", F.col("n_folds").cast("long"), "rank")
-
-
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Models ranked by mean backtest error per metric, from the comparison's metric log."""
-    return leaderboard(compare_models(spark, data_dir))
-
-
-# -- encodings ---------------------------------------------------------------
-
-def compare_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean fold errors of all five models under each feature encoding."""
-    frames = []
-    for encoding in ENCODINGS:
-        mp = model_panel(spark, data_dir, encoding)
-        folds = fold_bounds(mp.n, N_SPLITS, "sliding", SLIDING_TRAIN_SIZE)
-        for name in MODEL_NAMES:
-            if name == "elastic_net":
-                predictions = linear_backtest(mp, folds, elastic_net_solver(ELASTIC_NET_ALPHA, ELASTIC_NET_L1_RATIO))
-            else:
-                predictions = backtest_default_model(mp, folds, name)
-            m = fold_metrics(predictions)
-            frames.append(m.groupBy("metric").agg(F.avg("value").alias("mean_value"),
-                                                  F.count(F.lit(1)).alias("n_folds"))
-                          .select(F.lit(encoding).alias("encoding"), F.lit(name).alias("model"),
-                                  "metric", "mean_value", F.col("n_folds").cast("long")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-# -- search ------------------------------------------------------------------
-
-TRIALS = 20
-
-
-def sample_params(model: str, rng: random.Random) -> dict:
-    """One random parameter set of a model's search space."""
-    if model == "elastic_net":
-        return {"alpha": 10 ** rng.uniform(-4, 1), "l1_ratio": rng.uniform(0.1, 1.0),
-                "max_iter": rng.randint(500, 1499)}
-    if model == "boosting":
-        return {"n_estimators": rng.randint(50, 149), "learning_rate": rng.uniform(0.01, 0.2),
-                "max_depth": rng.randint(2, 7), "min_samples_split": rng.randint(5, 49)}
-    if model == "forest":
-        return {"n_estimators": rng.randint(50, 149), "max_depth": rng.randint(5, 29),
-                "max_features": rng.choice(["sqrt", "log2"]), "min_samples_split": rng.randint(2, 49)}
-    raise ValueError(model)
-
-
-def _trial_predictions(mp: ModelPanel, folds, model: str, params: dict) -> DataFrame:
-    if model == "elastic_net":
-        # A trial is scored as it stands after its number of rounds.
-        return linear_backtest(mp, folds, lambda m: LIN.solve_elastic_net(
-            m, params["alpha"], params["l1_ratio"], params["max_iter"], must_settle=False))
-    if model == "boosting":
-        return estimator_backtest(mp, folds, lambda: boosting(
-            params["n_estimators"], params["learning_rate"], params["max_depth"], params["min_samples_split"]))
-    return estimator_backtest(mp, folds, lambda: forest(
-        params["n_estimators"], params["max_depth"], params["max_features"], params["min_samples_split"]))
-
-
-def random_search(spark: SparkSession, data_dir: str, models: Sequence[str] = ("elastic_net", "boosting", "forest"),
-                  trials: int = TRIALS, seed: int = SEED) -> DataFrame:
-    """Seeded random trials per model scored by mean fold RMSE; the first minimum is best."""
-    mp = model_panel(spark, data_dir, "target_cyclical")
-    folds = fold_bounds(mp.n, N_SPLITS, "sliding", SLIDING_TRAIN_SIZE)
-    rows = []
-    for model in models:
-        rng = random.Random(f"{seed}-{model}")
-        for trial in range(1, trials + 1):
-            params = sample_params(model, rng)
-            rmse = (fold_metrics(_trial_predictions(mp, folds, model, params))
-                    .where(F.col("metric") == "RMSE").agg(F.avg("value")).first()[0])
-            rows.append((model, trial, json.dumps(params, sort_keys=True), float(rmse)))
-    best = {}
-    for model, trial, _, score in rows:
-        if model not in best or score < best[model][1]:
-            best[model] = (trial, score)
-    return spark.createDataFrame(
-        [(m, t, p, s, best[m][0] == t) for m, t, p, s in rows],
-        "model string, trial int, params string, score double, best boolean")
+    return _last_fold_metrics(spark, data_dir, TreeModel(120, 4, 37, rate=0.14))
 
 
 # -- explanation -------------------------------------------------------------
@@ -433,7 +235,7 @@ def shapley_importance(spark: SparkSession, data_dir: str, n_rows: int = 100) ->
     segments = LIN.segment_moments(mp.rows, mp.features, LABEL, bounds)
     train = LIN.range_moments(segments, bounds, 0, split.train_end, len(mp.features))
     b0, coef = LIN.solve_elastic_net(train, ELASTIC_NET_ALPHA, ELASTIC_NET_L1_RATIO)
-    means = train.sx / train.n
+    means = train.mean_x
     explained = mp.rows.where((F.col("pos") >= split.test_start) & (F.col("pos") < split.test_start + n_rows))
     attributions = explained.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"),

@@ -10,22 +10,22 @@ folds. These feature encodings exist:
   with their missing flags (fitted on the panel itself), plus the month as
   sine and cosine;
 * ``target``: the same means of shop and category only; item and month stay numbers;
-* ``shop_onehot`` and ``category_onehot``: as ``target_cyclical``, with the
-  shop or the category as a one-hot vector instead of its mean.
+* ``shop_onehot`` and ``category_onehot``: as ``target_cyclical``, with
+  each shop or category as a 0/1 column instead of their means.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.operators import encoders as E
 from demandcast.operators.folds import assign_roles, bounds_frame, fold_bounds, holdout_bounds
+from demandcast.operators.joins import bounded_broadcast
 from demandcast.operators.positions import with_positions
-from demandcast.plans.cleaning import run_cleaning
+from demandcast.plans.cleaning import CleaningRun, run_cleaning
 from demandcast.sources.tables import load_tables
 
 LABEL = "item_cnt_month"
@@ -33,7 +33,7 @@ ORDER = ["date_block_num", "shop_id", "item_id"]
 RAW_FEATURES = ["date_block_num", "shop_id", "item_id", "item_category_id", "month"]
 TE_FEATURES = ["shop_id_TE", "item_id_TE", "item_category_id_TE", "shop_id_TE_NAN", "item_id_TE_NAN",
                "item_category_id_TE_NAN", "month_sin", "month_cos"]
-# Encodings with a one-hot vector, and the column it is made of.
+# Encodings with a 0/1 column for each level of a key.
 ONE_HOT = {"shop_onehot": "shop_id", "category_onehot": "item_category_id"}
 ENCODINGS = {
     "raw": RAW_FEATURES,
@@ -50,8 +50,8 @@ SLIDING_TRAIN_SIZE = 2
 class ModelPanel:
     """Positioned panel with label and feature columns, and its row count.
 
-    With ``n_levels``, rows also have a vector ``one_hot`` of that length and
-    ``level``, the place of its 1 (from 1 on; 0 if it has none).
+    With ``n_levels``, rows also have a ``level`` from 0 to that number, which
+    models treat as so many 0/1 columns; level 0, the first or a missing one, has none.
     """
 
     rows: DataFrame
@@ -71,24 +71,27 @@ def encode(panel: DataFrame, encoding: str) -> DataFrame:
     out = E.encode_dataset(panel, [lambda d, k=k: E.target_encode(d, k)
                                    for k in ("shop_id", "item_id", "item_category_id") if f"{k}_TE" in features])
     if encoding in ONE_HOT:
-        out = E.one_hot_encode(out, ONE_HOT[encoding], "one_hot")
-        out = out.withColumn("level", F.array_position(vector_to_array("one_hot"), F.lit(1.0)).cast("int"))
+        codes = E.label_codes(out, ONE_HOT[encoding], "level")
+        out = out.join(bounded_broadcast(codes), ONE_HOT[encoding], "left").withColumn("level", F.coalesce("level", F.lit(0)))
     return out if "month" in features else E.cyclical_encode(out, "month")
 
 
-def model_panel(spark: SparkSession, data_dir: str, encoding: str = "raw") -> ModelPanel:
-    """Clean (basic profile), encode and number the panel rows."""
-    t = load_tables(spark, data_dir)
-    clean = run_cleaning(spark, t)
+def encoded_panel(clean: CleaningRun, encoding: str = "raw") -> ModelPanel:
+    """Encode and number the rows of a clean panel."""
     features = ENCODINGS[encoding]
-    one_hot = ["one_hot", "level"] if encoding in ONE_HOT else []
-    encoded = encode(clean.panel, encoding).select(*ORDER, LABEL, *[c for c in features if c not in ORDER], *one_hot)
+    level = ["level"] if encoding in ONE_HOT else []
+    encoded = encode(clean.panel, encoding).select(*ORDER, LABEL, *[c for c in features if c not in ORDER], *level)
     rows = with_positions(encoded, ORDER)
     n = rows.count()
-    n_levels = rows.agg(F.max("level")).first()[0] or 0 if one_hot else 0
+    n_levels = rows.agg(F.max("level")).first()[0] or 0 if level else 0
     return ModelPanel(rows, n, features, clean.folder, n_levels)
 
 
+def model_panel(spark: SparkSession, data_dir: str, encoding: str = "raw") -> ModelPanel:
+    """Clean (basic profile), encode and number the panel rows."""
+    return encoded_panel(run_cleaning(spark, load_tables(spark, data_dir)), encoding)
+
+
 def positioned_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """The clean panel with its 0-based position in (period, shop, item) order."""
     mp = model_panel(spark, data_dir, "raw")

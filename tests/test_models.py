@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,8 +13,10 @@ from pyspark.sql import functions as F
 from demandcast.config import new_run_folder
 from demandcast.operators import encoders
 from demandcast.operators import linear as LIN
+from demandcast.operators import metric_log
 from demandcast.operators.folds import Fold, fold_bounds
-from demandcast.plans import cleaning, features, models
+from demandcast.operators.tree_growth import TreeModel
+from demandcast.plans import cleaning, comparison, features, models
 from demandcast.plans.validation import LABEL, N_SPLITS, ModelPanel, model_panel
 from demandcast.streaming.upsert import overwrite_partitions, upsert_partitions
 
@@ -28,10 +32,10 @@ def test_fold_metrics_and_their_mean(spark):
 def test_metric_log_replaces_only_the_rerun_model(spark):
     log = new_run_folder(spark, "test-log")
     frame = spark.createDataFrame([("a", 1, "MAE", 3.0), ("a", 2, "MAE", 5.0), ("b", 1, "MAE", 1.0)], "model string, fold int, metric string, value double")
-    models.append_metric_log(frame, log)
-    models.append_metric_log(frame.where("model = 'b'").withColumn("value", F.lit(9.0)), log)
-    assert sorted(tuple(row) for row in models.read_metric_log(spark, log).collect()) == [("a", 1, "MAE", 3.0), ("a", 2, "MAE", 5.0), ("b", 1, "MAE", 9.0)]
-    assert [tuple(row) for row in models.leaderboard(models.read_metric_log(spark, log)).orderBy("rank").collect()] == [("a", "MAE", 4.0, 2, 1), ("b", "MAE", 9.0, 1, 2)]
+    metric_log.append_metric_log(frame, log)
+    metric_log.append_metric_log(frame.where("model = 'b'").withColumn("value", F.lit(9.0)), log)
+    assert sorted(tuple(row) for row in metric_log.read_metric_log(spark, log).collect()) == [("a", 1, "MAE", 3.0), ("a", 2, "MAE", 5.0), ("b", 1, "MAE", 9.0)]
+    assert [tuple(row) for row in comparison.leaderboard(metric_log.read_metric_log(spark, log)).orderBy("rank").collect()] == [("a", "MAE", 4.0, 2, 1), ("b", "MAE", 9.0, 1, 2)]
 
 
 def test_writes_at_the_same_time_lose_nothing(spark):
@@ -77,9 +81,10 @@ def test_trees_beat_the_mean_on_a_planted_signal(spark):
     y = np.where(x[:, 0] > 4, 10.0, 0.0) + random.normal(0, 0.1, 400)
     rows = spark.createDataFrame(pd.DataFrame({"pos": range(400), "a": x[:, 0], "b": x[:, 1], LABEL: y}))
     panel, fold = ModelPanel(rows, 400, ["a", "b"], ""), Fold(1, 0, 300, 300, 400)
-    for make in (lambda: models.forest(20, 5, "all", 4), lambda: models.boosting(20, 0.3, 3, 4)):
-        found = models.estimator_backtest(panel, [fold], make).toPandas()
-        assert len(found) == 100 and np.sqrt(((found.prediction - found[LABEL]) ** 2).mean()) < 0.5 < y.std() / 5
+    found = models.tree_predictions(panel, [fold], [TreeModel(20, 5, 4), TreeModel(20, 3, 4, rate=0.3)]).toPandas()
+    for _, own in found.groupby("model"):
+        assert len(own) == 100 and np.sqrt(((own.prediction - own[LABEL]) ** 2).mean()) < 0.5 < y.std() / 5
+    assert found.model.nunique() == 2
     assert [models.smallest_leaf(n) for n in (1, 2, 37, 40)] == [1, 1, 19, 20]
 
 
@@ -143,22 +148,59 @@ def test_one_hot_levels_count_as_columns(spark, sf0001):
     folds = fold_bounds(panel.n, 3, "sliding", 2)[-1:]
     names = [f"shop_{i}" for i in range(1, panel.n_levels + 1)]
     columns = panel.rows.select("*", *[(F.dense_rank().over(Window.orderBy("shop_id")) == i + 1).cast("int").alias(name) for i, name in enumerate(names, 1)])
-    plain = ModelPanel(columns.drop("one_hot", "level").localCheckpoint(), panel.n, panel.features + names, panel.clean_folder)
+    plain = ModelPanel(columns.drop("level").checkpoint(), panel.n, panel.features + names, panel.clean_folder)
     assert panel.n_levels == panel.rows.select("shop_id").distinct().count() - 1 > 1
-    for name in ("linear", "knn"):
-        found, expected = ({row.pos: row.prediction for row in models.backtest_default_model(x, folds, name).collect()} for x in (panel, plain))
+    for name in ("linear", "knn", "boosting"):
+        found, expected = ({row.pos: row.prediction for row in comparison.backtest_models(x, folds, [name]).collect()} for x in (panel, plain))
         assert found == pytest.approx(expected, abs=1e-6) and found
 
 
 def test_encodings_are_compared_under_every_model(spark, sf0001, monkeypatch):
-    assert set(models.ENCODINGS) == {"raw", "target", "target_cyclical", "shop_onehot", "category_onehot"}
+    assert set(comparison.ENCODINGS) == {"raw", "target", "target_cyclical", "shop_onehot", "category_onehot"}
     # One encoding, two folds and few trees keep this short.
-    boosting, forest = models.boosting, models.forest
-    monkeypatch.setattr(models, "ENCODINGS", ["category_onehot"])
-    monkeypatch.setattr(models, "N_SPLITS", 2)
-    monkeypatch.setattr(models, "boosting", lambda trees, *rest: boosting(2, *rest))
-    monkeypatch.setattr(models, "forest", lambda trees, depth, *rest: forest(2, 4, *rest))
-    rows = models.compare_encodings(spark, sf0001).collect()
+    monkeypatch.setattr(comparison, "ENCODINGS", ["category_onehot"])
+    monkeypatch.setattr(comparison, "N_SPLITS", 2)
+    monkeypatch.setattr(comparison, "TREES", {name: replace(model, trees=2, max_depth=4) for name, model in comparison.TREES.items()})
+    rows = comparison.compare_encodings(spark, sf0001).collect()
     assert sorted((row.encoding, row.model, row.metric) for row in rows) == sorted(
-        ("category_onehot", model, metric) for model in models.MODEL_NAMES for metric in ("MSE", "RMSE", "MAE"))
+        ("category_onehot", model, metric) for model in comparison.MODEL_NAMES for metric in ("MSE", "RMSE", "MAE"))
     assert all(row.mean_value >= 0 and row.n_folds == 2 for row in rows)
+
+
+def test_least_squares_with_large_ids_that_lie_close_together(spark):
+    random = np.random.default_rng(3)
+    x = np.stack([10**9 + random.integers(0, 100, 500), random.integers(1, 13, 500)], axis=1).astype(float)
+    frame = spark.createDataFrame(pd.DataFrame(x, columns=["x0", "x1"]).assign(pos=range(500), **{LABEL: 0.5 * (x[:, 0] - 10**9) - x[:, 1]}))
+    segments = LIN.segment_moments(frame, ["x0", "x1"], LABEL, [0, 100, 101, 500])
+    coefficients = LIN.solve_ols(LIN.range_moments(segments, [0, 100, 101, 500], 0, 500, 2))[1]
+    assert coefficients == pytest.approx([0.5, -1], rel=1e-7)
+
+
+def test_the_leaderboard_fits_only_what_its_log_lacks(spark, sf0001, monkeypatch, tmp_path):
+    monkeypatch.setattr(comparison, "N_SPLITS", 3)
+    monkeypatch.setattr(comparison, "TREES", {name: replace(model, trees=2, max_depth=3) for name, model in comparison.TREES.items()})
+    fitted, backtest = [], comparison.backtest_models
+    monkeypatch.setattr(comparison, "backtest_models", lambda mp, folds, names: (fitted.extend(names), backtest(mp, folds, names))[1])
+    first = comparison.model_leaderboard(spark, sf0001).collect()
+    assert sorted(fitted) == sorted(comparison.MODEL_NAMES) and len(first) == 15
+    assert comparison.model_leaderboard(spark, sf0001).collect() == first and len(fitted) == 5
+    # Another setting makes one model's entries out of date; other sales make all of them so.
+    monkeypatch.setattr(comparison, "DEFAULT_PENALTY", (0.5, 0.5))
+    comparison.model_leaderboard(spark, sf0001)
+    assert fitted[5:] == ["elastic_net"]
+    for table in ("shops", "match_verdicts", "item_catalog"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sf0001}/{table}.parquet")
+    sales = spark.read.parquet(f"{sf0001}/sales_train.parquet")
+    sales.unionByName(sales.limit(1)).write.parquet(str(tmp_path / "sales_train.parquet"))
+    for table in ("item_categories", "forecast_grid", "shop_name_fixes"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sf0001}/{table}.parquet")
+    comparison.model_leaderboard(spark, str(tmp_path))
+    assert len(fitted) == 11
+
+
+def test_search_reports_every_trial_and_the_best(spark, sf0001):
+    rows = comparison.random_search(spark, sf0001, trials=2).collect()
+    assert [(row.model, row.trial) for row in rows] == [(model, trial) for model in ("elastic_net", "boosting", "forest") for trial in (1, 2)]
+    for model in ("elastic_net", "boosting", "forest"):
+        scores = [row.score for row in rows if row.model == model]
+        assert [row.best for row in rows if row.model == model] == [score == min(scores) for score in scores]
