@@ -189,3 +189,24 @@ def test_blocked_knn_matches_brute_force(spark, p):
             got = preds[(preds.n_neighbors == k) & (preds.weights == w)].sort_values("qpos")["prediction"]
             want = _brute_knn(qx, rx, ry, refs.rpos.to_numpy(), k, p, w)
             assert got.to_numpy() == pytest.approx(want, rel=1e-9)
+
+
+def test_far_cells_are_skipped(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    rows = pd.DataFrame({"a": random.integers(0, 1000, 6000), "b": random.normal(size=6000), "grp": 1})
+    rows.loc[:2000, ["a", "b"]] = [500, 0.0]
+    refs, queries = rows.assign(rpos=range(6000), y=rows.a * 2.0), rows[1990:2400].assign(qpos=range(410))
+    compared = spark.sparkContext.accumulator(0)
+    distances = K._distances
+
+    def counted(q, r, p):
+        compared.add(len(q) * len(r))
+        return distances(q, r, p)
+
+    monkeypatch.setattr(K, "_distances", counted)
+    found = K.nearest_neighbours(spark.createDataFrame(queries), spark.createDataFrame(refs), ["a", "b"], 5, [1, 2], ref_block=100).toPandas()
+    q, r = queries[["a", "b"]].to_numpy(), refs[["a", "b"]].to_numpy()
+    for p in (1, 2):
+        nearest = np.argsort(distances(q, r, p), axis=1, kind="stable")[:, :5]
+        assert found[found.p == p].sort_values(["qpos", "rank"]).rpos.tolist() == nearest.ravel().tolist()
+    assert compared.value < 0.2 * 2 * len(q) * len(r)
