@@ -38,6 +38,10 @@ from demandcast.sources.tables import load_tables
 # Chosen elastic net: overall strength and share of the L1 penalty.
 ELASTIC_NET_ALPHA, ELASTIC_NET_L1_RATIO = 0.004, 0.3
 SEED = 42
+# Settings that searches have chosen for the other models.
+TUNED_KNN = {"k": 20, "weights": "distance", "p": 1}
+TUNED_FOREST = TreeModel(120, 10, 40, "log2")
+TUNED_BOOSTING = TreeModel(120, 4, 37, rate=0.14)
 
 
 # -- metrics ---------------------------------------------------------------
@@ -156,7 +160,7 @@ def knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold-33 test rows predicted from their 20 nearest (Manhattan) training rows, 1/d weighted."""
     mp = model_panel(spark, data_dir, "target_cyclical")
     last = fold_bounds(mp.n, N_SPLITS, "sliding", SLIDING_TRAIN_SIZE)[-1:]
-    preds = knn_backtest(mp, last, [20], ["distance"], [1])
+    preds = knn_backtest(mp, last, [TUNED_KNN["k"]], [TUNED_KNN["weights"]], [TUNED_KNN["p"]])
     return preds.select("pos", LABEL, "prediction")
 
 
@@ -212,12 +216,12 @@ def tree_predictions(mp: ModelPanel, folds: Sequence[Fold], models: Sequence[Tre
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the tuned forest (120 trees, depth 10, log2 features) on the last sliding fold."""
-    return _last_fold_metrics(spark, data_dir, TreeModel(120, 10, 40, "log2"))
+    return _last_fold_metrics(spark, data_dir, TUNED_FOREST)
 
 
 def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of the tuned boosted trees (120 trees, rate 0.14, depth 4) on the last sliding fold."""
-    return _last_fold_metrics(spark, data_dir, TreeModel(120, 4, 37, rate=0.14))
+    return _last_fold_metrics(spark, data_dir, TUNED_BOOSTING)
 
 
 # -- explanation -------------------------------------------------------------
