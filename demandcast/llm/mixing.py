@@ -17,9 +17,11 @@ WEIGHTS = (1.0, 2.0, 3.0)
 MAX_COPIES = 3
 # Documents that one group of the reduction tree settles among themselves.
 GROUP_ROWS = 10_000
+# The last documents of each source and power of two of sizes, which are settled together.
+KEPT_OPEN = 8
+# Sums up to this many steps are told apart when the last documents are chosen.
+SUMS = 2**24
 WORDS = r"[^\x20\x09-\x0D]+"
-# About so many documents of a source, a quarter at most, wait to make up for what the others miss.
-LATE_ROWS = 64
 SETTLED = "source string, tier int, part long, doc_id long, size long, share double"
 
 
@@ -59,30 +61,26 @@ def transfer(a: tuple, b: tuple) -> tuple[tuple, tuple]:
 
 
 def _settle(batches):
-    """Settle each group of rows, which come sorted by group, up to one document that keeps a fractional share."""
-    group = rest = None
+    """Settle each group of rows, which come sorted by group, up to a few documents that keep a fractional share."""
+    group, open_ = None, []
     for batch in batches:
         out = []
         for row in zip(*[column.to_pylist() for column in batch.columns]):
             new, document = row[:3], row[3:]
             if new != group:
-                if rest:
-                    out.append((*group, *rest))
-                group, rest = new, None
+                out += [(*group, *x) for x in open_]
+                group, open_ = new, []
+            if document[2] not in (0, 1) and len(open_) == KEPT_OPEN:
+                settled, document = transfer(open_.pop(0), document)
+                out.append((*group, *settled))
             if document[2] in (0, 1):
-                out.append(row)
-            elif rest is None:
-                rest = document
+                out.append((*group, *document))
             else:
-                settled, rest = transfer(rest, document)
-                out.append((*group, *settled))
-                if rest[2] in (0, 1):
-                    out.append((*group, *rest))
-                    rest = None
+                open_.append(document)
         if out:
             yield _settled(out)
-    if rest:
-        yield _settled([(*group, *rest)])
+    if open_:
+        yield _settled([(*group, *x) for x in open_])
 
 
 def _settled(rows: list[tuple]) -> pa.RecordBatch:
@@ -91,21 +89,36 @@ def _settled(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
 
 
-def _round_last(batches):
-    """Settle the documents left of each source, largest first, so that their sum comes near their mass.
+def nearest_choice(sizes: Sequence[int], wanted: float) -> list[bool]:
+    """Which of ``sizes`` to take so that their sum comes as near to ``wanted`` as it can.
 
-    One that is too large is taken only if all smaller ones together would miss by more.
+    Every bit of a number stands for a sum that the sizes so far can reach. Very
+    large sizes are counted in steps of more than one.
     """
+    step = max(1, sum(sizes) // SUMS)
+    steps, goal = [round(x / step) for x in sizes], int(wanted / step)
+    reached = [1]
+    for x in steps:
+        reached.append(reached[-1] | reached[-1] << x)
+    low = (reached[-1] & (2 << goal) - 1).bit_length() - 1
+    above = reached[-1] >> goal + 1
+    high = goal + (above & -above).bit_length()
+    total = high if above and high - wanted / step < wanted / step - low else low
+    taken = []
+    for x, before in zip(reversed(steps), reversed(reached[:-1])):
+        taken.append(not before >> total & 1)
+        total -= x * taken[-1]
+    return taken[::-1]
+
+
+def _round_last(batches):
+    """Settle the documents left of each source, such that their sum comes as near to their mass as it can."""
     for batch in batches:
         out = []
         for source in batch.to_pylist():
-            need = sum(x["size"] * x["share"] for x in source["left"])
-            smaller = sum(x["size"] for x in source["left"])
-            for x in sorted(source["left"], key=lambda x: (-x["size"], x["doc_id"] is not None, x["doc_id"])):
-                smaller -= x["size"]
-                take = x["size"] <= need or x["size"] - need < need - smaller
-                need -= x["size"] * take
-                out.append((source["source"], x["tier"], 0, x["doc_id"], x["size"], float(take)))
+            left = sorted(source["left"], key=lambda x: (x["size"], x["doc_id"] is not None, x["doc_id"], x["share"]))
+            taken = nearest_choice([x["size"] for x in left], sum(x["size"] * x["share"] for x in left))
+            out += [(source["source"], x["tier"], 0, x["doc_id"], x["size"], float(take)) for x, take in zip(left, taken)]
         yield _settled(out)
 
 
@@ -117,10 +130,9 @@ def copy_numbers(docs: DataFrame, weights: Sequence[float] = WEIGHTS, limit: int
     times its own. Every document of a source is due the same number of
     copies. Whole copies are taken as they are. The fractional ones are settled
     in pairs within groups, and the groups' last documents again in larger
-    groups, for each power of two of sizes on its own. A few documents of each
-    source are settled at the end, such that its words come within about one
-    short document of its target. Chance depends on ids alone, so that a rerun
-    gives the same mix.
+    groups, for each power of two of sizes on its own. The last few of each
+    power are settled together, by the choice that brings the source nearest to
+    its target. Chance depends on ids alone, so that a rerun gives the same mix.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``,
     ``target`` and ``copies`` for each row; null texts have size 0.
@@ -133,24 +145,19 @@ def copy_numbers(docs: DataFrame, weights: Sequence[float] = WEIGHTS, limit: int
     counts = sizes.groupBy("source", "tier").agg(F.count("*").alias("rows"), F.sum("size").alias("words")).collect()
     # One number for each source: the driver holds names and sums only.
     words: dict[str | None, int] = {}
-    rows: dict[str | None, int] = {}
     for row in counts:
         words[row.source] = words.get(row.source, 0) + row.words
-        rows[row.source] = rows.get(row.source, 0) + row.rows
     sources = sorted(words, key=lambda x: (x is None, x or ""))
     targets = target_sizes([words[x] for x in sources], [weights[i % len(weights)] for i in range(len(sources))], limit)
-    goals = spark.createDataFrame([(x, words[x], t, t / words[x] if words[x] else 0.0, max(4, rows[x] // LATE_ROWS))
+    goals = spark.createDataFrame([(x, words[x], t, t / words[x] if words[x] else 0.0)
                                    for x, t in zip(sources, targets)],
-                                  "name string, source_size long, target double, due double, one_in int")
+                                  "name string, source_size long, target double, due double")
     groups = spark.createDataFrame([(r.source, r.tier, math.ceil(r.rows / GROUP_ROWS)) for r in counts],
                                    "name string, level int, parts int")
     due = sizes.join(goals, sizes.source.eqNullSafe(goals.name)).drop("name")
     share = F.when(F.col("size") == 0, 0.0).otherwise(F.col("due") - F.floor("due"))
     level = (due.join(groups, due.source.eqNullSafe(groups.name) & (due.tier == groups.level))
-             .select("source", "tier", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part"), "doc_id", "size", share.alias("share"),
-                     (F.pmod(F.xxhash64("doc_id", F.lit("late")), F.col("one_in")) == 0).alias("late")))
-    late = level.where("late and share not in (0, 1)").drop("late")
-    level = level.where("not late or share in (0, 1)").drop("late")
+             .select("source", "tier", F.pmod(F.xxhash64("doc_id", "size"), F.col("parts")).alias("part"), "doc_id", "size", share.alias("share")))
     done, parts = [], max([1, *(math.ceil(r.rows / GROUP_ROWS) for r in counts)])
     while True:
         order = ["source", "tier", "part", "doc_id", "size"]
@@ -160,9 +167,10 @@ def copy_numbers(docs: DataFrame, weights: Sequence[float] = WEIGHTS, limit: int
         level = found.where("share not in (0, 1)")
         if parts == 1:
             break
-        parts = math.ceil(parts / GROUP_ROWS)
-        level = level.withColumn("part", F.floor(F.col("part") / GROUP_ROWS))
-    left = level.unionByName(late).groupBy("source").agg(F.collect_list(F.struct("tier", "doc_id", "size", "share")).alias("left"))
+        together = max(2, GROUP_ROWS // KEPT_OPEN)
+        parts = math.ceil(parts / together)
+        level = level.withColumn("part", F.floor(F.col("part") / together))
+    left = level.groupBy("source").agg(F.collect_list(F.struct("tier", "doc_id", "size", "share")).alias("left"))
     done.append(left.mapInArrow(_round_last, SETTLED))
     settled = done[0]
     for more in done[1:]:
@@ -176,10 +184,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, limit: int
 
     Rows that share an id are all repeated as often as the one with most copies.
     """
-    numbers = copy_numbers(docs, weights, limit).where("copies > 0").groupBy(F.col("doc_id").alias("_taken")).agg(
-        F.max("copies").alias("_copies"))
-    taken = docs.join(numbers, F.col("doc_id").cast("long").eqNullSafe(F.col("_taken")))
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(docs.columns)
+    numbers = copy_numbers(docs, weights, limit).where("copies > 0").groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("own_id"))
+    taken = rows.join(numbers, F.col("own_id").eqNullSafe(F.col("id")))
+    return taken.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,31 @@ def test_mix_meets_its_targets(spark, monkeypatch, group_rows):
     assert again.set_index("doc_id").copies.sort_index().equals(found.set_index("doc_id").copies.sort_index())
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_last_documents_make_the_best_sum(seed):
+    pick = random.Random(seed)
+    sizes = [pick.choice([0, pick.randrange(1, 30), pick.randrange(1, 3000)]) for _ in range(pick.randrange(0, 11))]
+    wanted = pick.random() * sum(sizes)
+    sums = [sum(x for i, x in enumerate(sizes) if chosen >> i & 1) for chosen in range(2 ** len(sizes))]
+    found = sum(x for x, taken in zip(sizes, mixing.nearest_choice(sizes, wanted)) if taken)
+    assert abs(found - wanted) == min(abs(x - wanted) for x in sums)
+
+
+def test_small_sources_come_near_their_targets(spark):
+    pick, rows = random.Random(3), []
+    for source in range(12):
+        sizes = [pick.randrange(20, 500) for _ in range(9)]
+        rows += [(100 * source + i, "w " * size, f"s{source:02}") for i, size in enumerate([*sizes, sum(sizes)])]
+    found = mixing.copy_numbers(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    for _, own in found.groupby("source"):
+        share, target = int(own.target.iloc[0] // own.source_size.iloc[0]), own.target.iloc[0]
+        sums = [own.source_size.iloc[0] * share + sum(x for i, x in enumerate(own["size"]) if chosen >> i & 1) for chosen in range(1024)]
+        best = min(abs(x - target) for x in sums)
+        assert abs((own["size"] * own.copies).sum() - target) <= best + 0.01 * target
+
+
 def test_mix_of_odd_rows(with_odd_ids):
+    with_odd_ids = with_odd_ids.withColumns({name: F.lit("own") for name in ("_taken", "_copies", "_copy", "id", "own_id")})
     numbers = mixing.copy_numbers(with_odd_ids)
     assert numbers.count() == len(texts()) + 3
     mixed = mixing.mix_sources(with_odd_ids)
