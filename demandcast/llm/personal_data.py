@@ -30,7 +30,8 @@ NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 IN_CONTEXT = r"(?<!\S)[^\s0-9@]++ [^\s0-9@]*+[0-9@]\S*+"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
-ROUNDS = 3
+# Scores have settled when all confidences together grow by less than this.
+SETTLED = 1e-6
 # A pattern is trusted if so many different known entities follow it, and they make up this share of all it leads to.
 MIN_SUPPORT, MIN_CONFIDENCE = 5, 0.9
 
@@ -96,14 +97,18 @@ def trusted_patterns(tokens: DataFrame, entities: DataFrame) -> DataFrame:
     known = seeds.select("token", "kind", F.lit(1.0).alias("score")).distinct()
     sizes = links.groupBy("pattern").agg(F.count("*").alias("size"))
     scores = known = materialize(known, "known-tokens")
-    for _ in range(ROUNDS):
+    before = 0.0
+    while True:
         patterns = (links.join(scores, "token").groupBy("pattern", "kind").agg(F.sum("score").alias("support"))
                     .join(sizes, "pattern").withColumn("confidence", F.col("support") / F.col("size"))
                     .where((F.col("support") >= MIN_SUPPORT) & (F.col("confidence") >= MIN_CONFIDENCE)))
         patterns = materialize(patterns.select("pattern", "kind", "confidence"), "patterns")
+        total = patterns.agg(F.sum("confidence")).first()[0] or 0.0
+        if total - before < SETTLED:
+            return patterns
+        before = total
         vouched = links.join(patterns, "pattern").select("token", "kind", F.col("confidence").alias("score"))
         scores = materialize(known.unionByName(vouched).groupBy("token", "kind").agg(F.max("score").alias("score")), "scores")
-    return patterns
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,8 +25,6 @@ RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
-# Segments that a template keeps; what lies deeper counts as one.
-DEPTH = 4
 # With more siblings than this, only those with at least such a share of their parent's addresses keep their name.
 MAX_SIBLINGS, MIN_SHARE = 20, 0.05
 # Templates are rejected from this share of bad addresses on, and only with so many labelled ones.
@@ -51,26 +50,39 @@ def first_rule(rules: Sequence[tuple[str, str, str]]) -> tuple[Column, Column]:
 
 
 def _with_templates(paths: DataFrame) -> DataFrame:
-    """Add ``template`` to the paths (``host``, ``shape``, ``n``), level by level from the host down."""
+    """Add ``template`` to the paths (``host``, ``shape``, ``n``), level by level from the host down.
+
+    A branch with few paths keeps all their names, however deep they are, so
+    that only large branches need another level.
+    """
     segments = F.filter(F.split("shape", "/"), lambda x: x != "")
-    tree = paths.withColumn("left", segments).withColumn("template", F.lit(""))
-    for level in range(DEPTH):
-        tree = tree.withColumn("segment", F.get("left", F.lit(level)))
-        children = tree.where("segment is not null").groupBy("host", "template", "segment").agg(F.sum("n").alias("members"))
+    tree, done, level = paths.withColumn("left", segments).withColumn("template", F.lit("")), [], 0
+    while True:
+        paths_below = tree.groupBy("host", "template").agg(F.count("*").alias("below"))
+        tree = materialize(tree.join(paths_below, ["host", "template"]), "url-tree")
+        small = (F.col("below") <= MAX_SIBLINGS) | (F.size("left") <= level)
+        rest = F.slice("left", level + 1, F.greatest(F.size("left") - level, F.lit(0)))
+        done.append(tree.where(small).withColumn("template", F.concat("template", F.array_join(F.transform(rest, lambda x: F.concat(F.lit("/"), x)), "")))
+                    .drop("left", "below"))
+        tree = tree.where(~small).drop("below").withColumn("segment", F.get("left", F.lit(level)))
+        if tree.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        children = tree.groupBy("host", "template", "segment").agg(F.sum("n").alias("members"))
         parents = children.groupBy("host", "template").agg(F.count("*").alias("siblings"), F.sum("members").alias("all"))
         named = (children.join(parents, ["host", "template"])
                  .where((F.col("siblings") <= MAX_SIBLINGS) | (F.col("members") >= MIN_SHARE * F.col("all")))
                  .select("host", "template", "segment", F.col("segment").alias("name")))
         tree = tree.join(named, ["host", "template", "segment"], "left").withColumn(
-            "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(
-                F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*"))))).drop("name", "segment")
-        tree = materialize(tree, "url-tree")
-    deeper = F.when(F.size("left") > DEPTH, F.lit("/**")).otherwise("")
-    return tree.withColumn("template", F.concat("template", deeper)).drop("left")
+            "template", F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))).drop("name", "segment")
+        level += 1
 
 
 def rejected_templates(templates: DataFrame) -> DataFrame:
-    """Those of the templates (``host``, ``template``, ``labelled``, ``bad``) that nearly always lead to bad addresses."""
+    """Those of the templates (``host``, ``template``, ``labelled``, ``bad``) that nearly always lead to bad addresses.
+
+    Below the first level, a template without labels shares the fate of its
+    siblings if these do not differ among themselves.
+    """
     parent = F.regexp_replace("template", "/[^/]*$", "")
     rated = (templates.where("labelled > 0").withColumn("parent", parent).withColumn("share", F.col("bad") / F.col("labelled")))
     order = Window.partitionBy("host", "parent").orderBy("share", "template")
@@ -85,17 +97,22 @@ def rejected_templates(templates: DataFrame) -> DataFrame:
     total = templates.agg(F.coalesce(F.sum("bad") / F.nullif(F.sum("labelled"), F.lit(0)), F.lit(0.0)).alias("overall"))
     host_share = (F.col("host_bad") + PRIOR * F.col("overall")) / (F.col("host_labelled") + PRIOR)
     purity = (F.col("branch_bad") + PRIOR * host_share) / (F.col("branch_labelled") + PRIOR)
-    return (branches.withColumn("branch_bad", F.sum("bad").over(together)).withColumn("branch_labelled", F.sum("labelled").over(together))
-            .join(hosts, "host").crossJoin(F.broadcast(total))  # one row
-            .where((purity >= MIN_PURITY) & (F.col("branch_labelled") >= MIN_LABELLED)).select("host", "template"))
+    rejected = (branches.withColumn("branch_bad", F.sum("bad").over(together)).withColumn("branch_labelled", F.sum("labelled").over(together))
+                .withColumn("branches", F.max("branch").over(Window.partitionBy("host", "parent")) + 1)
+                .join(hosts, "host").crossJoin(F.broadcast(total))  # one row
+                .where((purity >= MIN_PURITY) & (F.col("branch_labelled") >= MIN_LABELLED)))
+    agreed = rejected.where("branches = 1 and parent <> ''").select("host", "parent").distinct()
+    heirs = templates.where("labelled = 0").withColumn("parent", parent).join(agreed, ["host", "parent"])
+    return rejected.select("host", "template").unionByName(heirs.select("host", "template"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, labelled: DataFrame | None = None) -> DataFrame:
     """``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of each page's ``url``.
 
     The longest rule that fits decides. The addresses that rules judge are also
     the labels from which templates are rated; an address without a rule is
-    blocked if its template is rejected. A null or malformed address has an
+    blocked if its template is rejected. ``labelled`` may add addresses (``url``)
+    that are known to be ``bad`` or not. A null or malformed address has an
     empty host and path. Other columns are ignored; every row is judged.
     """
     host, path = host_and_path("url")
@@ -104,8 +121,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     shape = F.regexp_replace("path", "[^/]*[0-9][^/]*", "*")
     judged = materialize(pages.select("page_id", host.alias("host"), path.alias("path")).select(
         "page_id", "host", "path", rule.alias("rule"), verdict.alias("judged"), shape.alias("shape")), "urls")
-    paths = judged.groupBy("host", "shape").agg(
-        F.count("*").alias("n"), F.count("judged").alias("labelled"), F.count_if(F.col("judged") == "block").alias("bad"))
+    counted = judged.select("host", "shape", F.lit(1).alias("n"), (F.col("judged") == "block").alias("bad"))
+    if labelled is not None:
+        known = labelled.select(host.alias("host"), path.alias("path"), "bad")
+        counted = counted.unionByName(known.select("host", shape.alias("shape"), F.lit(1).alias("n"), "bad"))
+    paths = counted.groupBy("host", "shape").agg(F.sum("n").alias("n"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"))
     paths = _with_templates(paths)
     rejected = rejected_templates(paths.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")))
     bad = paths.join(rejected, ["host", "template"]).select("host", "shape", F.lit("block").alias("by_template"))

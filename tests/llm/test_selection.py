@@ -130,3 +130,13 @@ def test_rules_and_templates_judge_addresses(spark):
         ("notbad.org", "/ads/1", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("bad.org", "", None, "allow")]
     # Numbered folders of this host form one template, nearly all of whose known addresses are bad.
     assert (found[56].rule, found[56].verdict, found[57].verdict) == (None, "block", "allow")
+
+
+def test_labelled_addresses_block_deep_branches(spark):
+    deep = "http://shop.org/a/b/c/d/"
+    labelled = [(f"{deep}spam/{name}", True) for name in "abcdefghijklmno"] + [(f"{deep}news/{name}", False) for name in "abcdefghijklmnopqrstuvwxyz"]
+    urls = [f"{deep}spam/a", f"{deep}spam/new", f"{deep}news/zz", f"{deep}else/x1", "http://other.org/a/b/c/d/spam/a"]
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), [],
+                                  spark.createDataFrame(labelled, "url string, bad boolean"))
+    # The second one has no label, but all its siblings are bad.
+    assert [row.verdict for row in found.orderBy("page_id").collect()] == ["block", "block", "allow", "allow", "allow"]
