@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from demandcast.operators import knn as K
 from demandcast.operators import linear as LIN
