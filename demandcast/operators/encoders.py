@@ -30,16 +30,17 @@ def label_codes(values: DataFrame, column: str, output: str | None = None) -> Da
 
 
 def target_encode(df: DataFrame, key: str, *, label: str = "item_cnt_month",
-                  history: DataFrame | None = None) -> DataFrame:
+                  history: DataFrame | None = None, within: Sequence[str] = ()) -> DataFrame:
     """``<key>_TE`` = mean label of the same key one period earlier, 0 if absent.
 
     ``<key>_TE_NAN`` flags the absent ones (a NULL key counts as absent). The
     means come from ``history`` (default: ``df`` itself), so a caller can fit
-    on training rows only; there is no smoothing and no look-ahead.
+    on training rows only; there is no smoothing and no look-ahead. With
+    ``within``, only rows that agree in those columns count.
     """
     stem = f"_{key}_te"
-    out = calendar_lags(df, key, {stem: label}, {stem: [1]}, flag_suffix="_nan",
-                        source=None if history is None else history.select(key, "date_block_num", label))
+    out = calendar_lags(df, [*within, key], {stem: label}, {stem: [1]}, flag_suffix="_nan",
+                        source=None if history is None else history.select(*within, key, "date_block_num", label))
     return (out.withColumnRenamed(f"{stem}_1", f"{key}_TE")
             .withColumn(f"{key}_TE_NAN", F.col(f"{stem}_1_nan").cast("int")).drop(f"{stem}_1_nan"))
 

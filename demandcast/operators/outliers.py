@@ -68,6 +68,16 @@ def excluding_ones_bounds(df: DataFrame, column: str) -> DataFrame:
     return _mean_deviation_bounds(df, column, centre, spread_excludes_ones=True)
 
 
+def excluding_ones_bounds_by(df: DataFrame, column: str, key: str) -> DataFrame:
+    """``key, lower, upper``: the rule of :func:`excluding_ones_bounds` for each value of ``key``, few as they are."""
+    x = F.col(column)
+    rows = df.where(x != 1)
+    centre = rows.groupBy(key).agg(F.avg(x).alias("c"))
+    spread = F.lit(WIDTH * DEVIATION_SCALE) * F.avg(F.abs(x - F.col("c")))
+    return rows.join(F.broadcast(centre), key).groupBy(key, "c").agg(spread.alias("d")).select(
+        key, (F.col("c") - F.col("d")).alias("lower"), (F.col("c") + F.col("d")).alias("upper"))
+
+
 def median_centred_bounds(df: DataFrame, column: str) -> DataFrame:
     """Centre = exact median of all rows; spread over rows whose value is not 1."""
     med = exact_quantiles(df, column, {"c": 0.5})

@@ -16,6 +16,7 @@ folds. These feature encodings exist:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,14 +62,14 @@ class ModelPanel:
     n_levels: int = 0
 
 
-def encode(panel: DataFrame, encoding: str) -> DataFrame:
-    """Add the feature columns of ``encoding`` to a clean panel."""
+def encode(panel: DataFrame, encoding: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add the feature columns of ``encoding`` to a clean panel, or to one panel for each value of ``within``."""
     if encoding == "raw":
         return panel.withColumn("item_category_id", F.coalesce("item_category_id", F.lit(0)))
     if encoding not in ENCODINGS:
         raise ValueError(f"unknown encoding {encoding!r}")
     features = ENCODINGS[encoding]
-    out = E.encode_dataset(panel, [lambda d, k=k: E.target_encode(d, k)
+    out = E.encode_dataset(panel, [lambda d, k=k: E.target_encode(d, k, within=within)
                                    for k in ("shop_id", "item_id", "item_category_id") if f"{k}_TE" in features])
     if encoding in ONE_HOT:
         codes = E.label_codes(out, ONE_HOT[encoding], "level")
