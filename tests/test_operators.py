@@ -209,3 +209,24 @@ def test_far_cells_are_skipped(spark, monkeypatch):
         nearest = np.argsort(distances(q, r, p), axis=1, kind="stable")[:, :5]
         assert found[found.p == p].sort_values(["qpos", "rank"]).rpos.tolist() == nearest.ravel().tolist()
     assert compared.value < 0.2 * 2 * len(q) * len(r)
+
+
+@pytest.mark.parametrize("level", [None, "shop"])
+@pytest.mark.parametrize("sizes", [{}, {"query_block": 40, "ref_block": 100}])
+def test_neighbour_predictions_equal_those_from_all_pairs(spark, level, sizes):
+    random = np.random.default_rng(3)
+    rows = pd.DataFrame({"a": random.integers(0, 30, 1500), "b": random.normal(size=1500).round(1), "shop": random.integers(0, 4, 1500), "grp": 1})
+    refs, queries = rows[:1300].assign(rpos=range(1300), y=random.normal(size=1300)), rows[1300:].assign(qpos=range(200))
+    packed = K.neighbour_predictions(spark.createDataFrame(queries), spark.createDataFrame(refs), ["a", "b"], [3, 7], ["uniform", "distance"], [1, 3],
+                                     level=level, **sizes)
+    found = K.each_setting(packed, [3, 7], ["uniform", "distance"]).toPandas()
+    columns = lambda x: np.column_stack([x[["a", "b"]], *[(x["shop"] == i).astype(float) for i in range(1, 4) if level]])
+    for p in (1, 3):
+        for k in (3, 7):
+            for weights in ("uniform", "distance"):
+                own = found[(found.p == p) & (found.n_neighbors == k) & (found.weights == weights)].sort_values("qpos").prediction
+                distances = K._distances(columns(queries), columns(refs), p) ** (1.0 / p)
+                order = np.argsort(distances, axis=1, kind="stable")[:, :k]
+                d, y = np.take_along_axis(distances, order, axis=1), refs.y.to_numpy()[order]
+                share = np.where((d == 0).any(axis=1)[:, None], d == 0, 1 / np.where(d == 0, 1, d)) if weights == "distance" else np.ones(d.shape)
+                assert own.to_numpy() == pytest.approx((y * share).sum(axis=1) / share.sum(axis=1), rel=1e-9)
