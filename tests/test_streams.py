@@ -12,6 +12,7 @@ from demandcast.sources.tables import SALES_TRAIN
 from demandcast.streaming import daily, ingest
 from demandcast.streaming.lines import read_line_stream
 from demandcast.streaming.store import ItemLagStore
+from demandcast.streaming.upsert import overwrite_partitions
 
 START = datetime(2013, 1, 1)
 
@@ -78,3 +79,11 @@ def test_lag_store_writes_only_touched_rows(spark):
     lag = {(row.item_id, row.date_block_num): row.item_cnt_lag_1 for row in store.lags().collect()}
     assert lag[1, period + 1] == 10.0 and lag[2, period + 1] == 2.0
     assert store.lags().groupBy("item_id", "date_block_num").count().where(F.col("count") > 1).isEmpty()
+
+
+def test_a_written_partition_has_few_files(spark):
+    """Not one for each task that has some of its rows."""
+    folder = new_run_folder(spark, "test-partitions")
+    overwrite_partitions(spark.range(0, 4000, 1, 40).withColumn("part", F.col("id") % 4), folder, ["part"])
+    written = spark.read.parquet(folder)
+    assert written.count() == 4000 and len(written.inputFiles()) <= 8
