@@ -2,8 +2,9 @@
 
 ``LineStore`` keeps a de-duplicated line table and monthly totals. A batch
 adds only lines not already stored (a null-safe anti-join on every column,
-restricted to the periods the batch touches), appends them, and rewrites
-the totals of the touched periods only. Re-applying a batch adds nothing.
+restricted to the landing times of the batch) and what they add to the
+totals. Both count once the merge is marked done, so an interrupted one
+leaves no trace. Re-applying a batch adds nothing.
 
 ``ItemLagStore`` keeps item calendar lags current. Lines are stored per
 (period, batch id), so re-applying a batch overwrites its own files. Means
@@ -16,54 +17,59 @@ one without double counting.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.config import materialize
 from demandcast.operators import lags as L
 from demandcast.operators.validation_rules import LINE_COLUMNS
-from demandcast.streaming.upsert import has_rows, overwrite_partitions, table_or_empty
+from demandcast.sources.tables import SALES_TRAIN
+from demandcast.streaming.upsert import overwrite_partitions, table_or_empty
 
 PERIOD = "date_block_num"
 
 
+TOTALS = "date_block_num int, shop_id long, item_id long, units double, last_loaded_at timestamp, merge string"
+
+
 class LineStore:
     """De-duplicated sales lines and their monthly totals under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.lines_path, self.totals_path = f"{folder}/lines", f"{folder}/totals"
+        self.lines_path, self.totals_path, self.done_path = f"{folder}/lines", f"{folder}/totals", f"{folder}/done"
+
+    def _merged(self, path: str, schema: str) -> DataFrame:
+        """Rows of the merges that were finished."""
+        done = [r[0] for r in table_or_empty(self.spark, self.done_path, "merge string").collect()]
+        return table_or_empty(self.spark, path, schema).where(F.col("merge").isin(done))
 
     def lines(self) -> DataFrame:
-        return self.spark.read.parquet(self.lines_path).select(*LINE_COLUMNS)
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SALES_TRAIN)
+        return self._merged(self.lines_path, f"{columns}, merge string").select(*LINE_COLUMNS)
 
     def totals(self) -> DataFrame:
-        return self.spark.read.parquet(self.totals_path).select(
-            PERIOD, "shop_id", "item_id", "item_cnt_month", "last_loaded_at")
+        return self._merged(self.totals_path, TOTALS).groupBy(PERIOD, "shop_id", "item_id").agg(
+            F.coalesce(F.sum("units"), F.lit(0.0)).alias("item_cnt_month"), F.max("last_loaded_at").alias("last_loaded_at"))
 
     def merge(self, batch: DataFrame) -> int:
         """Upsert one batch; returns the number of lines added."""
-        incoming = batch.select(*LINE_COLUMNS).dropDuplicates(LINE_COLUMNS).checkpoint(eager=True)
-        periods = [r[0] for r in incoming.select(PERIOD).distinct().collect()]
-        if not periods:
-            return 0
-        if has_rows(self.spark, self.lines_path):
-            stored = self.spark.read.parquet(self.lines_path).where(F.col(PERIOD).isin(periods))
-            cond = [incoming[c].eqNullSafe(stored[c]) for c in LINE_COLUMNS]
-            new = incoming.join(stored, cond, "left_anti")
-        else:
-            new = incoming
-        new = new.checkpoint(eager=True)
+        incoming = materialize(batch.select(*LINE_COLUMNS).dropDuplicates(LINE_COLUMNS), "incoming-lines")
+        # Copies share their landing time, so only files that cover the batch's times are read.
+        first, last = incoming.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+        landed = F.col("loaded_at")
+        stored = self.lines().where(landed.isNull() | landed.between(F.lit(first), F.lit(last)))
+        new = materialize(incoming.join(stored, [incoming[c].eqNullSafe(stored[c]) for c in LINE_COLUMNS], "left_anti"), "new-lines")
         added = new.count()
         if added:
-            new.write.mode("append").partitionBy(PERIOD).parquet(self.lines_path)
-        touched = self.spark.read.parquet(self.lines_path).where(F.col(PERIOD).isin(periods))
-        totals = (touched.groupBy(PERIOD, "shop_id", "item_id")
-                  .agg(F.coalesce(F.sum("item_cnt_day"), F.lit(0.0)).alias("item_cnt_month"),
-                       F.max("loaded_at").alias("last_loaded_at"))
-                  .checkpoint(eager=True))
-        overwrite_partitions(totals, self.totals_path, [PERIOD])
+            merge = uuid.uuid4().hex
+            new.withColumn("merge", F.lit(merge)).write.mode("append").partitionBy("merge").parquet(self.lines_path)
+            totals = new.groupBy(PERIOD, "shop_id", "item_id").agg(F.sum("item_cnt_day").alias("units"), F.max("loaded_at").alias("last_loaded_at"))
+            totals.withColumn("merge", F.lit(merge)).write.mode("append").partitionBy("merge").parquet(self.totals_path)
+            self.spark.createDataFrame([(merge,)], "merge string").coalesce(1).write.mode("append").parquet(self.done_path)
         return added
 
 

@@ -11,7 +11,7 @@ from demandcast.config import new_run_folder
 from demandcast.sources.tables import SALES_TRAIN
 from demandcast.streaming import daily, ingest, rollup
 from demandcast.streaming.lines import read_line_stream
-from demandcast.streaming.store import ItemLagStore
+from demandcast.streaming.store import ItemLagStore, LineStore
 from demandcast.streaming.upsert import overwrite_partitions
 
 START = datetime(2013, 1, 1)
@@ -77,6 +77,15 @@ def test_rollup_adds_only_what_a_batch_brings(spark, landing):
     assert [row.item_id for row in spark.read.parquet(f"{out}/table").where("batch = 1").collect()] == [1]
 
 
+def test_line_store_adds_only_new_lines_to_the_totals(spark):
+    store = LineStore(spark, new_run_folder(spark, "test-lines"))
+    first = spark.createDataFrame([line(0, 1), line(0, 1), line(0, 1, item=2, units=None)], SALES_TRAIN)
+    late = spark.createDataFrame([line(0, 1), line(0, 50, units=3.0)], SALES_TRAIN)
+    assert [store.merge(batch) for batch in (first, late, first, late)] == [2, 1, 0, 0]
+    assert {(row.item_id, row.item_cnt_month, (row.last_loaded_at - START).days) for row in store.totals().collect()} == {(1, 4.0, 50), (2, 0.0, 1)}
+    assert spark.read.parquet(store.totals_path).count() == 3 and store.lines().count() == 3
+
+
 def test_lag_store_writes_only_touched_rows(spark):
     store = ItemLagStore(spark, new_run_folder(spark, "test-lags"))
     first = spark.createDataFrame([line(30 * month, 400, item, float(item)) for month in range(1, 6) for item in (1, 2)], SALES_TRAIN)
