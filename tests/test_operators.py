@@ -141,6 +141,17 @@ def test_ols_from_moments_matches_lstsq(spark):
     assert coef == pytest.approx(want[1:], rel=1e-7)
 
 
+def test_moments_of_many_features(spark):
+    """Pairs of features are no columns of a query: 150 features have more than 11,000."""
+    x = np.random.default_rng(6).normal(size=(300, 151)) + 1e6
+    frame = spark.createDataFrame(pd.DataFrame(x, columns=[*[f"x{i}" for i in range(150)], "y"]).assign(pos=range(300))).repartition(3)
+    first, second = LIN.segment_moments(frame, [f"x{i}" for i in range(150)], "y", [0, 100, 300]).values()
+    assert (first.n, second.n) == (100, 200)
+    centred = x[100:] - x[100:].mean(axis=0)
+    np.testing.assert_allclose(second.sxx, centred[:, :-1].T @ centred[:, :-1], atol=1e-5)
+    np.testing.assert_allclose(second.sxy, centred[:, :-1].T @ centred[:, -1], atol=1e-5)
+
+
 def test_elastic_net_satisfies_optimality(spark):
     df, x, y = _moments_frame(spark, seed=4)
     seg = LIN.segment_moments(df, ["x0", "x1", "x2"], "y", [0, 400])
