@@ -6,8 +6,9 @@ restricted to the landing times of the batch) and what they add to the
 totals. Both count once the merge is marked done, so an interrupted one
 leaves no trace. Re-applying a batch adds nothing.
 
-``ItemLagStore`` keeps item calendar lags current. Lines are stored per
-(period, batch id), so re-applying a batch overwrites its own files. Means
+``ItemLagStore`` keeps item calendar lags current. Each batch stores the sums
+of its own lines per (period, batch id), so re-applying a batch overwrites its
+own files, and a line is read once however often its month changes. Means
 and lags are stored in versions: a batch writes new rows only for the items
 and periods that it touched, and for the later periods whose lags read them;
 the newest version of a row counts. A batch is marked applied after all its
@@ -83,7 +84,7 @@ class ItemLagStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.lines_path = f"{folder}/lines"
+        self.sums_path = f"{folder}/sums"
         self.means_path = f"{folder}/item_means"
         self.lags_path = f"{folder}/item_lags"
         self.applied_path = f"{folder}/applied"
@@ -97,10 +98,11 @@ class ItemLagStore:
         done = self.applied()
         if batch_id in done:
             return False
-        lines = batch.select(*LINE_COLUMNS).withColumn("batch", F.lit(batch_id)).checkpoint(eager=True)
-        touched = lines.select("item_id", PERIOD).distinct().checkpoint(eager=True)
+        sums = materialize(batch.groupBy(PERIOD, "shop_id", "item_id").agg(
+            F.sum("item_cnt_day").alias("units"), F.sum("item_price").alias("price_sum"), F.count("item_price").alias("priced_lines")), "batch-sums")
+        touched = materialize(sums.select("item_id", PERIOD).distinct(), "touched-items")
         if not touched.isEmpty():
-            overwrite_partitions(lines, self.lines_path, [PERIOD, "batch"])
+            overwrite_partitions(sums.withColumn("batch", F.lit(batch_id)), self.sums_path, [PERIOD, "batch"])
             # An interrupted batch is applied again under the same number and replaces what it wrote.
             self._refresh_means(touched, len(done))
             self._refresh_lags(touched, len(done))
@@ -119,10 +121,10 @@ class ItemLagStore:
 
     def _refresh_means(self, touched: DataFrame, version: int) -> None:
         periods = [r[0] for r in touched.select(PERIOD).distinct().collect()]
-        lines = self.spark.read.parquet(self.lines_path).where(F.col(PERIOD).isin(periods)).join(touched, ["item_id", PERIOD], "left_semi")
-        cells = lines.groupBy(PERIOD, "shop_id", "item_id").agg(
-            F.coalesce(F.sum("item_cnt_day"), F.lit(0.0)).alias("item_cnt_month"),
-            F.avg("item_price").alias("mean_month_price"))
+        sums = self.spark.read.parquet(self.sums_path).where(F.col(PERIOD).isin(periods)).join(touched, ["item_id", PERIOD], "left_semi")
+        cells = sums.groupBy(PERIOD, "shop_id", "item_id").agg(
+            F.coalesce(F.sum("units"), F.lit(0.0)).alias("item_cnt_month"),
+            F.try_divide(F.sum("price_sum"), F.sum("priced_lines")).alias("mean_month_price"))
         means = cells.groupBy("item_id", PERIOD).agg(F.avg("item_cnt_month").alias("cnt"), F.avg("mean_month_price").alias("price"))
         overwrite_partitions(means.withColumn("version", F.lit(version)), self.means_path, ["version"])
 
@@ -130,7 +132,7 @@ class ItemLagStore:
         def moved(rows: DataFrame, steps: Sequence[int]) -> DataFrame:
             return rows.select("item_id", F.explode(F.array(*[F.col(PERIOD) + k for k in steps])).alias(PERIOD)).distinct()
 
-        affected = moved(touched, [0, *LAG_OFFSETS]).checkpoint(eager=True)
+        affected = materialize(moved(touched, [0, *LAG_OFFSETS]), "affected-items")
         means = self._latest(self.means_path, moved(affected, [0, *[-k for k in LAG_OFFSETS]]), version)
         table = L.lagged_means(means, "item_id", {"item_cnt_lag": "cnt", "item_price_lag": "price"},
                                {"item_cnt_lag": COUNT_LAGS, "item_price_lag": PRICE_LAGS})

@@ -100,6 +100,15 @@ def test_lag_store_writes_only_touched_rows(spark):
     assert store.lags().groupBy("item_id", "date_block_num").count().where(F.col("count") > 1).isEmpty()
 
 
+def test_lag_store_keeps_sums_instead_of_lines(spark):
+    """Later batches read a month's sums again, not all of its lines."""
+    store = ItemLagStore(spark, new_run_folder(spark, "test-lag-sums"))
+    store.apply("a", spark.createDataFrame([line(day, 40) for day in range(20)] + [line(40, 41)], SALES_TRAIN))
+    store.apply("b", spark.createDataFrame([line(1, 42, units=None), line(2, 42)], SALES_TRAIN))
+    assert spark.read.parquet(store.sums_path).count() == 3
+    assert {row.date_block_num: row.item_cnt_lag_1 for row in store.lags().collect()} == {0: 0.0, 1: 21.0}
+
+
 def test_a_written_partition_has_few_files(spark):
     """Not one for each task that has some of its rows."""
     folder = new_run_folder(spark, "test-partitions")
